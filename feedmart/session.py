@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,9 @@ SCALE_CONF = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs need to a session someone else built."""
     for key, value in REQUIRED_CONF.items():
@@ -30,9 +35,32 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in SCALE_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make ``feedmart`` importable in the Python workers of this application.
+
+    The pandas steps run on executors; like ``--py-files``, the package is
+    zipped once per application and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="feedmart-pkg-")
+    archive = os.path.join(out_dir, "feedmart.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
