@@ -100,3 +100,11 @@ def source_health(spark: SparkSession, tables_dir: str, start: str = RECENT_STAR
         feeds.feed_entries(t.feed_snapshots, t.feed_files), run.judged, run.marks, start, end)
 
 
+
+
+def suggest_category_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedmart.operators.suggest import suggest_category_map as suggest
+
+    t = _tables(spark, tables_dir)
+    unmapped = cat.unmapped_categories(t.news, t.category_map, t.news_categories, t.feed_sources)
+    return suggest(t.news, t.category_map, t.news_categories, t.feed_sources, unmapped)
