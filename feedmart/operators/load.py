@@ -27,7 +27,11 @@ from feedmart.operators.registry import registered_sources
 MAX_CATEGORY, MAX_TITLE, MAX_LINK = 50, 500, 300
 
 TEXT_FIELDS = ["raw_category", "title", "link", "description"]
-LOAD_ORDER = Window.partitionBy("file_id").orderBy(F.desc("pos"))
+
+
+def load_order() -> Window:
+    """Entries of one file, highest position first."""
+    return Window.partitionBy("file_id").orderBy(F.desc("pos"))
 
 
 def high_water_marks(news: DataFrame, feed_sources: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ def carry_forward(entries: DataFrame) -> DataFrame:
     A present element (even empty) replaces the running value; an absent one
     keeps it.  Values start as ``''`` and no date at the start of each file.
     """
-    upto = LOAD_ORDER.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = load_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = [F.coalesce(F.last(c, ignorenulls=True).over(upto), F.lit("")).alias(c)
                for c in TEXT_FIELDS]
     date = F.last(F.when(F.col("pub_raw").isNotNull(), F.struct("pub_raw", "pub_ts")),
@@ -88,7 +92,7 @@ def judge_entries(carried: DataFrame, gate: DataFrame) -> DataFrame:
     earlier storable entry of the file; accepted entries are exactly those
     above it.
     """
-    before = LOAD_ORDER.rowsBetween(Window.unboundedPreceding, -1)
+    before = load_order().rowsBetween(Window.unboundedPreceding, -1)
     processed = gate.filter("processed").select("file_id", F.col("mark_before").alias("_fm"))
     reason = reject_reason()
     with_reason = carried.join(processed, "file_id").withColumn("reason", reason)
