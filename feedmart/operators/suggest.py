@@ -4,6 +4,8 @@ Training rows are the news rows of mapped names: each row's text is its raw
 name, title and description, labelled with the name's category.  Tokens are
 hashed into term counts and weighted by IDF; a multinomial logistic
 regression (distributed L-BFGS) gives each row a posterior over categories.
+Each row is weighted by one over its name's row count, so every name
+teaches the model equally and a very large name cannot drown the others.
 A name's proposal is the average posterior of its rows, computed as an
 aggregation, so no name's texts are ever gathered in one place.
 
@@ -50,10 +52,15 @@ def fit(labelled: DataFrame) -> PipelineModel:
                        toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES),
         IDF(inputCol="tf", outputCol="features", minDocFreq=1),
-        LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                           regParam=REG_PARAM, elasticNetParam=0.0, maxIter=50),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                           family="multinomial", regParam=REG_PARAM, elasticNetParam=0.0,
+                           maxIter=50),
     ])
-    return pipeline.fit(labelled.withColumn("category_key", F.col("category_id").cast("string")))
+    sizes = labelled.groupBy("source", "raw_category").agg(F.count(F.lit(1)).alias("_rows"))
+    weighted = (labelled.join(sizes, ["source", "raw_category"])
+                .withColumn("weight", F.lit(1.0) / F.col("_rows"))
+                .withColumn("category_key", F.col("category_id").cast("string")))
+    return pipeline.fit(weighted)
 
 
 def propose(model: PipelineModel, rows: DataFrame) -> DataFrame:
