@@ -8,7 +8,9 @@ is kept only when strictly newer than the running mark.
 
 Entry-level rules are windows partitioned by ``file_id`` (a file is one
 document, parsed by one task); only per-file summaries cross files, in the
-gate scan of :mod:`feedmart.operators.gate`.
+gate scan of :mod:`feedmart.operators.gate`.  The carried entries and the
+gate are checkpointed (the session needs a checkpoint folder), so each file
+is parsed once and a lost executor recomputes nothing before them.
 """
 
 from __future__ import annotations
@@ -43,13 +45,22 @@ def high_water_marks(news: DataFrame, feed_sources: DataFrame) -> DataFrame:
                     F.coalesce("news_count", F.lit(0)).cast("long").alias("news_count")))
 
 
-def new_files(files: DataFrame, checks: DataFrame, marks: DataFrame) -> DataFrame:
+def candidate_files(files: DataFrame, checks: DataFrame, marks: DataFrame) -> DataFrame:
     """Valid files of registered sources requested strictly after the source's mark."""
-    by_source = Window.partitionBy("source").orderBy("file_id")
     return (valid_files(files, checks).join(marks.select("source", "mark"), "source")
             .filter(F.col("request_ts") > F.col("mark"))
-            .select("source", "file_id", "file_name", "request_ts", "mark",
-                    F.row_number().over(by_source).cast("int").alias("file_rank")))
+            .select("source", "file_id", "file_name", "request_ts", "mark"))
+
+
+def new_files(files: DataFrame, checks: DataFrame, marks: DataFrame) -> DataFrame:
+    """Candidate files with their 1-based rank by ``file_id`` within the source.
+
+    The rank is a report column; the load itself orders files in the gate scan
+    and never needs a per-source window.
+    """
+    by_source = Window.partitionBy("source").orderBy("file_id")
+    return candidate_files(files, checks, marks).withColumn(
+        "file_rank", F.row_number().over(by_source).cast("int"))
 
 
 def carry_forward(entries: DataFrame) -> DataFrame:
@@ -112,12 +123,13 @@ class LoadRun:
                  snapshots: DataFrame, feed_sources: DataFrame):
         self.news = news
         self.marks = high_water_marks(news, feed_sources)
-        self.candidates = new_files(files, checks, self.marks)
+        self.candidates = candidate_files(files, checks, self.marks)
         self.entries = feed_entries(snapshots, self.candidates.select(
             "file_id", "file_name", "source"))
-        self.carried = carry_forward(self.entries)
+        # Parsed once: the carried entries feed both the gate and the verdicts.
+        self.carried = carry_forward(self.entries).checkpoint(eager=True)
         self.summaries = file_summaries(self.candidates, self.carried)
-        self.gate = gate_files(self.summaries, self.marks)
+        self.gate = gate_files(self.summaries, self.marks).checkpoint(eager=True)
         self.judged = judge_entries(self.carried, self.gate)
 
     def accept_items(self) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.calendar import WEEKDAY_COLUMNS, in_last_day, iso_weekday
 from feedmart.functions.numeric import ratio_round_half_up, round_half_even_double
 from feedmart.operators.registry import Source
+from feedmart.session import shared_dir
 
 MART_COLUMNS = [
     "mart_id", "category_id", "category_name", "total_count", "last_day_count",
@@ -168,8 +169,11 @@ def category_mart(spark: SparkSession, category_news: DataFrame, news_categories
 
     ``mart_id`` is the rank by ``category_id``; the stable key is
     ``category_id``.  A category without news gets zeros and a NULL peak day.
+    The daily grain feeds every figure, so it is checkpointed once to the
+    shared checkpoint folder: ``news`` is scanned exactly once per refresh.
     """
-    grain = daily_grain(category_news, as_of)
+    shared_dir(spark)
+    grain = daily_grain(category_news, as_of).checkpoint(eager=True)
     pairs = category_source_counts(spark, grain, news_categories, sources)
     totals = category_totals(grain, news_categories)
     means = category_daily_mean(source_daily_mean(pairs), len(sources))
