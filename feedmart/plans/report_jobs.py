@@ -58,6 +58,11 @@ def item_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.item_first_seen(feeds.feed_entries(t.feed_snapshots, t.feed_files), t.feed_files)
 
 
+def source_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay quantiles from publication to first fetch, per source; guides fetch frequency."""
+    return health.source_latency(item_first_seen(spark, tables_dir))
+
+
 def future_dated_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return health.future_dated_entries(feeds.feed_entries(t.feed_snapshots, t.feed_files),
