@@ -85,29 +85,37 @@ def _first(arr: Column) -> Column:
     return F.get(arr, 0)
 
 
-def _rss_entries(c: DataFrame) -> DataFrame:
-    items = c.filter(F.col("format") == "rss").select(
-        "file_id", "source", F.posexplode("parsed.channel.item").alias("pos", "it"))
-    first_cat = _first(F.col("it.category"))
-    return items.select(
-        "file_id", "source", F.col("pos").cast("int").alias("pos"),
-        F.when(first_cat.isNotNull(), F.coalesce(first_cat["_VALUE"], F.lit("")))
-        .alias("raw_category"),
-        F.col("it.title").alias("title"), F.col("it.link").alias("link"),
-        F.col("it.description").alias("description"), F.col("it.pubDate").alias("pub_raw"))
-
-
-def _atom_entries(c: DataFrame) -> DataFrame:
-    items = c.filter(F.col("format") == "atom").select(
-        "file_id", "source", F.posexplode("parsed.entry").alias("pos", "it"))
-    alternate = F.filter(F.col("it.link"), lambda l: l["_rel"].isNull() | (l["_rel"] == "alternate"))
-    first_cat = _first(F.col("it.category"))
-    return items.select(
-        "file_id", "source", F.col("pos").cast("int").alias("pos"),
-        F.when(first_cat.isNotNull(), F.coalesce(first_cat["_term"], F.lit("")))
-        .alias("raw_category"),
-        F.col("it.title").alias("title"), _first(alternate)["_href"].alias("link"),
-        F.col("it.summary").alias("description"), F.col("it.published").alias("pub_raw"))
+def _first_category(categories: Column, value_field: str) -> Column:
+    """The first tag's text; NULL without tags, ``''`` for an empty first tag."""
+    first = _first(categories)
+    return F.when(first.isNotNull(), F.coalesce(first[value_field], F.lit("")))
+
+
+def _rss_item(it: Column) -> Column:
+    return F.struct(_first_category(it["category"], "_VALUE").alias("raw_category"),
+                    it["title"].alias("title"), it["link"].alias("link"),
+                    it["description"].alias("description"), it["pubDate"].alias("pub_raw"))
+
+
+def _atom_entry(it: Column) -> Column:
+    alternate = F.filter(it["link"], lambda l: l["_rel"].isNull() | (l["_rel"] == "alternate"))
+    return F.struct(_first_category(it["category"], "_term").alias("raw_category"),
+                    it["title"].alias("title"), _first(alternate)["_href"].alias("link"),
+                    it["summary"].alias("description"), it["published"].alias("pub_raw"))
+
+
+def _entries(c: DataFrame) -> DataFrame:
+    """RSS items and Atom entries as one array of common rows, exploded in one pass.
+
+    Choosing the array per row (rather than a union of an RSS and an Atom
+    branch) keeps it to one scan and one parse of every body.
+    """
+    entries = (F.when(F.col("format") == "rss", F.transform("parsed.channel.item", _rss_item))
+               .when(F.col("format") == "atom", F.transform("parsed.entry", _atom_entry)))
+    return (c.filter(F.col("format").isin("rss", "atom"))
+            .select("file_id", "source", F.posexplode(entries).alias("pos", "e"))
+            .select("file_id", "source", F.col("pos").cast("int").alias("pos"),
+                    "e.raw_category", "e.title", "e.link", "e.description", "e.pub_raw"))
 
 
 def feed_entries(snapshots: DataFrame, files: DataFrame) -> DataFrame:
@@ -119,7 +127,7 @@ def feed_entries(snapshots: DataFrame, files: DataFrame) -> DataFrame:
     """
     stored = decoded_snapshots(snapshots.join(files.select("file_name"), "file_name", "left_semi"))
     c = classify(stored).join(files.select("file_name", "file_id", "source"), "file_name")
-    entries = _rss_entries(c).unionByName(_atom_entries(c))
+    entries = _entries(c)
     pub_raw = F.regexp_replace(F.col("pub_raw"), r"^\s+|\s+$", "")
     return (entries.withColumn("pub_raw", pub_raw)
             .withColumn("pub_ts", parse_feed_date(F.col("pub_raw"))))
