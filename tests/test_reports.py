@@ -1,4 +1,4 @@
-"""First-seen stories and per-source latency: a worked case and a brute-force check."""
+"""Report checks: first-seen stories, per-source latency and repeated snapshot bodies."""
 
 from collections import defaultdict
 
@@ -92,3 +92,18 @@ def test_latency_matches_brute_force(spark, request, folder):
                 [int(q) for q in qs]
             assert (r.min_delay_seconds, r.max_delay_seconds) == (dated.min(), dated.max())
             assert abs(r.mean_delay_seconds - dated.mean()) < 1e-6
+
+
+def test_duplicate_snapshots_on_a_worked_case(spark):
+    """Made-up bodies: an empty file between repeats, and the same bytes under another source."""
+    a = rss([{"title": "x", "link": "a/x"}])
+    b = rss([{"title": "y", "link": "a/y"}])
+    layout = [(1, "alpha", a), (2, "alpha", a), (3, "alpha", b""), (4, "alpha", a),
+              (5, "alpha", b), (6, "beta", a), (7, "alpha", b)]
+    files = [(i, f"f{i}.xml", s, ts(f"2023-01-0{1 + i // 4} 0{i}:00:00")) for i, s, _ in layout]
+    snaps = [(f"f{i}.xml", ts("2023-01-03 00:00:00"), body) for i, _, body in layout]
+    sources = [(1, "alpha", "u1", 1, ts("2023-01-01 00:00:00")),
+               (2, "beta", "u2", 2, ts("2023-01-01 00:00:00"))]
+    t = tables(spark, sources, files, snaps)
+    got = sorted(tuple(r) for r in health.duplicate_snapshots(t.feed_files, t.feed_snapshots).collect())
+    assert got == [(2, "alpha", 1, len(a)), (4, "alpha", 2, len(a)), (7, "alpha", 5, len(b))]
