@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.feeds import classify, decoded_snapshots
+from feedmart.operators.feeds import classify, decoded_snapshots, entry_count
 
 FLAGS = ["file_exists", "not_empty", "format_ok"]
 
@@ -46,8 +46,9 @@ def valid_files(files: DataFrame, checks: DataFrame) -> DataFrame:
 
 
 def body_facts(snapshots: DataFrame) -> DataFrame:
-    """Per stored file: ``file_name, byte_length, format`` (parsed once)."""
-    return classify(decoded_snapshots(snapshots)).select("file_name", "byte_length", "format")
+    """Per stored file: ``file_name, byte_length, format, entry_count`` (parsed once)."""
+    return classify(decoded_snapshots(snapshots)).select(
+        "file_name", "byte_length", "format", entry_count().alias("entry_count"))
 
 
 def computed_flags(files: DataFrame, snapshots: DataFrame) -> DataFrame:

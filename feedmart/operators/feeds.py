@@ -72,13 +72,17 @@ def classify(decoded: DataFrame) -> DataFrame:
     return out.withColumn("format", fmt)
 
 
+def entry_count() -> Column:
+    """Items of an RSS body or entries of an Atom body; 0 for every other format."""
+    return (F.when(F.col("format") == "rss", F.coalesce(F.size("parsed.channel.item"), F.lit(0)))
+            .when(F.col("format") == "atom", F.coalesce(F.size("parsed.entry"), F.lit(0)))
+            .otherwise(F.lit(0))).cast("long")
+
+
 def detect_feed_format(snapshots: DataFrame) -> DataFrame:
     """``file_name, format, entry_count`` for every stored file."""
     c = classify(decoded_snapshots(snapshots))
-    count = (F.when(F.col("format") == "rss", F.coalesce(F.size("parsed.channel.item"), F.lit(0)))
-             .when(F.col("format") == "atom", F.coalesce(F.size("parsed.entry"), F.lit(0)))
-             .otherwise(F.lit(0)))
-    return c.select("file_name", "format", count.cast("long").alias("entry_count"))
+    return c.select("file_name", "format", entry_count().alias("entry_count"))
 
 
 def _first(arr: Column) -> Column:

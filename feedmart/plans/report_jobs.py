@@ -101,8 +101,8 @@ def source_health(spark: SparkSession, tables_dir: str, start: str = RECENT_STAR
     t = _tables(spark, tables_dir)
     run = load_run(t)
     return health.source_health(
-        t.feed_sources, t.feed_files, chk.body_facts(t.feed_snapshots),
-        feeds.feed_entries(t.feed_snapshots, t.feed_files), run.judged, run.marks, start, end)
+        t.feed_sources, t.feed_files, chk.body_facts(t.feed_snapshots), run.judged, run.marks,
+        start, end)
 
 
 

@@ -107,3 +107,17 @@ def test_duplicate_snapshots_on_a_worked_case(spark):
     t = tables(spark, sources, files, snaps)
     got = sorted(tuple(r) for r in health.duplicate_snapshots(t.feed_files, t.feed_snapshots).collect())
     assert got == [(2, "alpha", 1, len(a)), (4, "alpha", 2, len(a)), (7, "alpha", 5, len(b))]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_health_counts_entries_of_recent_files(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    t = load_tables(spark, tables_dir)
+    start, end = ts(report_jobs.RECENT_START), ts(report_jobs.RECENT_END)
+    recent = {r.file_id for r in t.feed_files.collect() if start <= r.request_ts < end}
+    want = defaultdict(int)
+    for e in feed_entries(t.feed_snapshots, t.feed_files).select("source", "file_id").collect():
+        if e.file_id in recent:
+            want[e.source] += 1
+    got = {r.source: r.entries for r in report_jobs.source_health(spark, tables_dir).collect()}
+    assert {s: n for s, n in got.items() if n} == dict(want)
