@@ -45,20 +45,28 @@ class Index(NamedTuple):
     longest: int            # words of the longest item
 
 
+# Letters and digits; punctuation around a word makes no difference.
+find_words = re.compile(rb"[0-9a-z\x80-\xff]+").findall
+
+
+def text_words(text: str) -> list[bytes]:
+    return find_words(text.lower().encode())
+
+
 def windows(words: list[bytes], width: int = WINDOW) -> set[tuple[bytes, ...]]:
     width = min(width, len(words))
     return set(zip(*[words[i:] for i in range(width)]))
 
 
 def question_and_answer(text: str) -> tuple[set, set]:
-    parts = [p for p in re.split(r"(?<=[.!?])\s+", text.strip()) if p.split()]
+    parts = [p for p in re.split(r"(?<=[.!?])\s+", text) if text_words(p)]
     split = len(parts) - 1 or 1
-    return tuple(windows(" ".join(p).lower().encode().split())
+    return tuple(windows(text_words(" ".join(p)))
                  for p in (parts[:split], parts[split:]))
 
 
 def build(items: list[tuple[int, str]]) -> Index:
-    texts = [text.lower().encode().split() for _, text in items]
+    texts = [text_words(text) for _, text in items]
     lengths = np.array([len(t) for t in texts])
     words: dict[bytes, int] = {}
     for text in texts:
@@ -85,7 +93,7 @@ def share(part: set, passage: list[bytes]) -> float:
 
 def search(index: Index, text: str, threshold: float, overlap: float) -> Iterator[tuple]:
     """The leaked items of one text with score and overlaps, once for each passage."""
-    words = text.lower().encode().split()
+    words = text_words(text)
     known = np.array([index.words.get(w, -1) for w in words])
     at = np.flatnonzero(known >= 0)
     if not len(at):
@@ -114,7 +122,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6,
                overlap: float = 0.6) -> DataFrame:
     """One row per document and leaked item, with the best passage's figures."""
     spark = docs.sparkSession
-    items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").rlike(r"\S")) \
+    items = benchmark.where(F.col("item_id").isNotNull() & F.lower("text").rlike(r"[0-9a-z\x{80}-\x{10FFFF}]")) \
         .select(F.col("item_id").cast("long"), "text")
     shards = -(-items.count() // (SHARD_ITEMS // 2))  # twice the mean as room for uneven shards
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL")
