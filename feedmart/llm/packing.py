@@ -26,9 +26,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from feedmart.llm.token_counts import byte_letters
 from feedmart.session import run_dir
 
 CACHED_WORDS = 600_000
+# Up to here letters have one form only, so that they need no normalisation.
+LAST_LATIN = "\u024f"
+# The letter that stands for each byte in the vocabulary.
+LETTERS = {byte: letter for letter, byte in byte_letters().items()}
 SLICE_ROWS = 200_000
 
 
@@ -47,7 +52,7 @@ class WordEncoder(dict):
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         if (self.encode("A b,\n") != self[b"a"] + self[b"b"] + self[b","]
-                or self[b"ab"] != self.encode("ab")):
+                or self["\u00c9a".encode()] != self.encode("\u00c9a")):
             raise ValueError("the vocabulary has to drop white space and case")
 
     def encode(self, text: str) -> bytes:
@@ -55,13 +60,15 @@ class WordEncoder(dict):
                         "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in (b",", b".") and word[-2:-1].isalpha():
+        text = word.decode()
+        if text[-1] in ",." and text[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]  # the mark is always a piece of its own
-        elif word.isalpha():
+        elif (lower := text.lower()).isalpha() and max(lower) <= LAST_LATIN:
             # Plain letters are one piece, which the bare model takes as it is.
-            ids = np.array([t.id for t in self.model.tokenize(word.decode())], "<u4").tobytes()
+            letters = lower.encode().decode("latin-1").translate(LETTERS)
+            ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
         else:
-            ids = self.encode(word.decode())
+            ids = self.encode(text)
         self[word] = ids
         return ids
 
