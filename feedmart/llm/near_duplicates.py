@@ -6,14 +6,13 @@ the start, so copies cost no pairs.  The join then works on classes:
 
 1. A fixed-size table counts, over all documents, how often shingles of each
    hash slot occur.  Shingles are ordered by it, rarest first.
-2. Similar sets share at least two of their first shingles (the prefix, extended
-   by one).  Classes are indexed by each shingle of that prefix.
-3. Within a shingle's classes each one is first compared with the smallest.
+2. Similar sets share at least one of their first shingles (the prefix).  Classes
+   are indexed by each shingle of it, with its place.
+3. Within a shingle's classes each one is first compared with a central one.
    That joins a large group by as many pairs as it has members.
-4. What is left are classes that share a shingle but no group yet.  Where a
-   shingle is frequent among them, the key is a combination of two shingles, as
-   similar sets share two; a rare shingle is a key of its own.  All these pairs
-   are compared.
+4. What is left are classes that share a shingle but no group yet.  At the first
+   shingle that two sets share, their places bound what can still follow, so most
+   pairs end there.  All others are compared.
 
 Every candidate is verified on the whole sets.  A document without words has an
 empty set and links with nothing.  Rows that share an id count as one document
@@ -35,16 +34,14 @@ from feedmart.llm.shingles import mix, overlap, shingle_hashes
 THRESHOLD = 80
 SLOTS = 1 << 20
 SLOT_BLOCKS = 16
-# A shingle with more classes than this is indexed in combination with another.
-FREQUENT = 64
 # Rows of one shingle that a task may get at most, by the count of its slot.
 SLICE_ROWS = 100_000
 
 
 def prefix_size(n: int) -> int:
-    """Of this many first shingles, similar sets of ``n`` or more share at least two."""
+    """Of this many first shingles, similar sets of ``n`` or more share at least one."""
     least = -(-n * THRESHOLD // 100)
-    return min(n, n - least + 2)
+    return min(n, n - least + 1)
 
 
 def digest(shingles: np.ndarray) -> int:
@@ -90,7 +87,8 @@ def slot_counts(described: DataFrame) -> np.ndarray:
 
 
 def index(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """A row for each class and shingle of its prefix: ``shingle``, ``slice``, ``set``, ``n``.
+    """A row for each class and shingle of its prefix: ``shingle``, ``slice``, ``set``,
+    its size ``n`` and ``place``.
 
     Slices (from 1) split shingles that very many documents hold.
     """
@@ -111,11 +109,12 @@ def index(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 slices = often[first] // SLICE_ROWS
                 parts.append(pd.DataFrame({
                     "shingle": found[first].view(np.int64), "set": owner, "n": len(found),
+                    "place": np.arange(len(first)),
                     "slice": np.where(slices > 0, 1 + owner % (1 + slices), 0)}))
             if parts:
                 yield pd.concat(parts)
 
-    return docs.select("text").mapInPandas(read, "shingle long, slice long, set long, n long")
+    return docs.select("text").mapInPandas(read, "shingle long, slice long, set long, n long, place long")
 
 
 def shared_shingles(postings: DataFrame) -> DataFrame:
@@ -140,8 +139,8 @@ def shared_shingles(postings: DataFrame) -> DataFrame:
     return (postings.repartition("shingle", "slice")
             .sortWithinPartitions("shingle", "slice", "set")
             .withColumn("marked", F.col("slice") > 0)
-            .mapInPandas(keep, "shingle long, slice long, set long, n long, marked boolean")
-            .select("shingle", "set", "n"))
+            .mapInPandas(keep, "shingle long, slice long, set long, n long, place long, "
+                               "marked boolean").select("shingle", "set", "n", "place"))
 
 
 def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -162,14 +161,16 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").where(enough("left", "right")).select("a", "b")
 
 
-def fits(a: str, b: str) -> str:
-    """Sizes that allow the similarity at all."""
-    return f"100 * least({a}, {b}) >= {THRESHOLD} * greatest({a}, {b})"
-
-
 def star_pairs(shared: DataFrame) -> DataFrame:
-    """Each class with the smallest class of every shingle in its prefix."""
-    centres = shared.groupBy("shingle").agg(F.min("set").alias("b"))
+    """Each class with the centre of every shingle in its prefix.
+
+    The centre is the class that shares most of its prefix.  Copies bring private
+    shingles with them, so this is mostly the text that the others derive from.
+    """
+    share = (shared.groupBy("set").agg((F.count(F.lit(1)) / F.first("n")).alias("share"))
+             # Equal shares are decided by the digest.
+             .withColumn("share", F.round("share", 3) + F.col("set") % 1_000_000 / 1e10))
+    centres = (shared.join(share, "set").groupBy("shingle").agg(F.max_by("set", "share").alias("b")))
     return shared.join(centres, "shingle").where("set != b").select(
         F.col("set").alias("a"), "b").distinct()
 
@@ -178,24 +179,14 @@ def open_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of classes that share a key but belong to different groups."""
     rows = (shared.join(groups.toDF("set", "group"), "set", "left")
             .withColumn("group", F.coalesce("group", "set")))
-    several = (rows.groupBy("shingle")
-               .agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                    F.count(F.lit(1)).alias("classes"))
-               .where("low != high").select("shingle", "classes"))
+    several = (rows.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+               .where("low != high").select("shingle"))
     rows = stored(rows.join(several, "shingle"), "open")
-    frequent = rows.where(F.col("classes") > FREQUENT)
-    combined = (frequent.groupBy("set", "n", "group")
-                .agg(F.array_sort(F.collect_list("shingle")).alias("all"))
-                .select("set", "n", "group", F.posexplode("all").alias("at", "one"), "all")
-                .select("set", "n", "group", "one",
-                        F.explode(F.slice("all", F.col("at") + 2, F.size("all"))).alias("two")))
-    keys = (rows.where(F.col("classes") <= FREQUENT)
-            .select("set", "n", "group", F.col("shingle").alias("one"), F.lit(0).alias("two"))
-            .unionByName(combined))
-    a, b = keys.alias("x"), keys.alias("y")
-    return (a.join(b, (F.col("x.one") == F.col("y.one")) & (F.col("x.two") == F.col("y.two"))
+    x, y = rows.alias("x"), rows.alias("y")
+    most = "least(x.n - x.place, y.n - y.place)"
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle"))
                    & (F.col("x.set") > F.col("y.set")) & (F.col("x.group") != F.col("y.group"))
-                   & F.expr(fits("x.n", "y.n")))
+                   & F.expr(f"100 * {most} >= {THRESHOLD} * (x.n + y.n - {most})"))
             .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct())
 
 
