@@ -48,7 +48,7 @@ def decoded_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def _ends_with_root(text: Column, root: str) -> Column:
     """The document closes its root element last (only white space or comments after)."""
-    return text.rlike(r"</(?:[A-Za-z_][\w.\-]*:)?" + root + r"\s*>(?:\s|<!--(?s:.*?)-->)*$")
+    return text.rlike(r"</(?:[A-Za-z_][\w.\-]*:)?" + root + r"\s*>(?:\s++|<!--(?s:.*?)-->)*+$")
 
 
 def classify(decoded: DataFrame) -> DataFrame:
@@ -116,8 +116,10 @@ def _entries(c: DataFrame) -> DataFrame:
     """
     entries = (F.when(F.col("format") == "rss", F.transform("parsed.channel.item", _rss_item))
                .when(F.col("format") == "atom", F.transform("parsed.entry", _atom_entry)))
-    return (c.filter(F.col("format").isin("rss", "atom"))
-            .select("file_id", "source", F.posexplode(entries).alias("pos", "e"))
+    # A filter on the format would be pushed below the join that picks the files,
+    # and with it the parsing of every stored body.
+    return (c.select("file_id", "source", F.posexplode_outer(entries).alias("pos", "e"))
+            .filter(F.col("pos").isNotNull())
             .select("file_id", "source", F.col("pos").cast("int").alias("pos"),
                     "e.raw_category", "e.title", "e.link", "e.description", "e.pub_raw"))
 

@@ -79,7 +79,10 @@ def run_load_news(store: TableStore, checks: DataFrame | None = None) -> DataFra
     key = uuid.uuid4().hex
     batch_path = store.write_version(f"load_batch_{key}", loaded_news(run))
     batch = store.spark.read.parquet(batch_path)
-    store.append("rejected_entries", run.rejected_items(), key)
+    rejected = run.rejected_items()
+    known = store.read("rejected_entries", rejected.schema).select("file_id", "pos")
+    rejected = rejected.join(known, ["file_id", "pos"], "left_anti").select(*rejected.columns)
+    store.append("rejected_entries", rejected, key)
     store.append("news", batch.select(*SCHEMAS["news"].fieldNames()), key)
     return batch.select(*NEWS_COLUMNS)
 

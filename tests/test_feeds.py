@@ -72,3 +72,12 @@ def test_format_classes(spark):
     assert got == {"a.xml": ("empty", 0), "b.xml": ("blank", 0), "c.xml": ("rss", 1),
                    "d.xml": ("atom", 2), "e.xml": ("html", 0), "f.xml": ("broken", 0),
                    "g.xml": ("other", 0), "h.xml": ("broken", 0), "i.xml": ("other", 0)}
+
+
+def test_much_white_space_after_the_root_is_read(spark):
+    from pyspark.sql import functions as F
+
+    from feedmart.operators.feeds import _ends_with_root
+
+    text = F.concat(F.lit("<rss></rss>"), F.repeat(F.lit("\n"), F.lit(50_000)))
+    assert spark.range(1).select(_ends_with_root(text, "rss").alias("ok")).collect()[0]["ok"]
