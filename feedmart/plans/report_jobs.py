@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from feedmart.operators import categories as cat
 from feedmart.operators import checks as chk
-from feedmart.operators import feeds, health, registry
+from feedmart.operators import feeds, health, registry, trends
 from feedmart.plans.load_jobs import _tables, load_run
+from feedmart.session import configure
+from feedmart.sources.tables import table_path
 
 STALE_AS_OF = "2025-06-01 00:00:00"
+TRENDS_AS_OF = "2025-06-01 00:00:00"
 BLOCKED_AS_OF = "2025-06-15 00:00:00"
 RECENT_START, RECENT_END = "2025-06-01 00:00:00", "2025-06-15 00:00:00"
 GAP_FIRST_DAY, GAP_LAST_DAY = "2025-06-01", "2025-06-14"
@@ -53,6 +55,19 @@ def duplicate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.duplicate_snapshots(t.feed_files, t.feed_snapshots)
 
 
+def trending_words(spark: SparkSession, tables_dir: str, as_of: str = TRENDS_AS_OF) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    mapped = cat.category_news(t.news, t.category_map, t.news_categories, t.feed_sources)
+    return trends.trending_words(t.news, mapped, as_of)
+
+
+def mart_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    versions, rows = (spark.read.parquet(table_path(tables_dir, name))
+                      for name in ("mart_versions", "mart_rows"))
+    return trends.mart_history(versions, rows)
+
+
 def item_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return health.item_first_seen(feeds.feed_entries(t.feed_snapshots, t.feed_files), t.feed_files)

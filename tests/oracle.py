@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["feed_sources", "feed_files", "file_checks", "feed_snapshots", "news",
-          "news_categories", "category_map"]
+          "news_categories", "category_map", "mart_versions", "mart_rows"]
 
 
 def duck_rows(tables_dir: str, sql: str):
