@@ -17,13 +17,12 @@ WEEKDAY_COLUMNS = [
 
 
 def as_instant(value: str | dt.datetime) -> dt.datetime:
-    """Parse ``YYYY-MM-DD[ HH:MM:SS]`` (UTC) into a naive UTC datetime."""
-    if isinstance(value, dt.datetime):
-        return value
-    text = value.strip().replace("T", " ")
-    if len(text) == 10:
-        text += " 00:00:00"
-    return dt.datetime.strptime(text[:19], "%Y-%m-%d %H:%M:%S")
+    """An ISO 8601 date or time as a naive UTC datetime; without an offset it is UTC."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.fromisoformat(value.strip())
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return value
 
 
 def ts_lit(value: str | dt.datetime) -> Column:

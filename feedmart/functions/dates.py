@@ -53,8 +53,9 @@ def _offset_minutes(zone: Column) -> Column:
     named = F.lit(None).cast("int")
     for name, hours in ZONE_HOURS.items():
         named = F.when(zone == name, F.lit(hours * 60)).otherwise(named)
-    minutes_ok = F.substring(digits, 4, 2).try_cast("int") < 60
-    return F.when(zone.rlike(r"^[+-]\d"), F.when(minutes_ok, numeric)).otherwise(named)
+    in_range = ((F.substring(digits, 2, 2).try_cast("int") < 24)
+                & (F.substring(digits, 4, 2).try_cast("int") < 60))
+    return F.when(zone.rlike(r"^[+-]\d"), F.when(in_range, numeric)).otherwise(named)
 
 
 def _instant(year, month, day, hour, minute, second, offset_min) -> Column:
@@ -62,7 +63,9 @@ def _instant(year, month, day, hour, minute, second, offset_min) -> Column:
         "try_make_timestamp", year.try_cast("int"), month.try_cast("int"), day.try_cast("int"),
         hour.try_cast("int"), minute.try_cast("int"), second.try_cast("decimal(8,6)"), F.lit("UTC"),
     )
-    return F.timestamp_seconds(F.unix_seconds(local) - offset_min.try_cast("long") * 60)
+    # try_make_timestamp takes a second of 60 as the next minute.
+    return F.when(second.try_cast("int") < 60, F.timestamp_seconds(
+        F.unix_seconds(local) - offset_min.try_cast("long") * 60))
 
 
 def parse_feed_date(raw: Column) -> Column:

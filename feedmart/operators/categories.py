@@ -9,10 +9,11 @@ joins from their size statistics, with a shuffle join when they grow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.calendar import utc_day
+from feedmart.operators.ids import dense_ids
 from feedmart.operators.registry import registered_sources
 
 
@@ -76,19 +77,15 @@ def new_map_rows(news: DataFrame, category_map: DataFrame, feed_sources: DataFra
     """Unmapped map rows for raw names seen in news but absent from the map.
 
     ``map_id`` continues after the largest existing id; ids are dense and
-    follow ``(source, raw_category)`` order.  The new names are distinct
-    (source, name) pairs, a dimension-sized set, so the unpartitioned
-    numbering window runs over a small input.
+    follow ``(source, raw_category)`` order.
     """
     seen = (news.join(registered_sources(feed_sources).select("source"), "source", "left_semi")
             .select("source", "raw_category").distinct())
     fresh = seen.join(category_map.select("source", "raw_category"),
                       ["source", "raw_category"], "left_anti")
     base = category_map.agg(F.max("map_id")).first()[0] or 0
-    order = Window.orderBy("source", "raw_category")
-    return fresh.select(
-        (F.lit(base) + F.row_number().over(order)).cast("long").alias("map_id"),
-        "source", "raw_category", F.lit(None).cast("long").alias("category_id"))
+    return dense_ids(fresh, ["source", "raw_category"], base, "map_id").select(
+        "map_id", "source", "raw_category", F.lit(None).cast("long").alias("category_id"))
 
 
 def category_map_conflicts(category_map: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ FEED_SCHEMA = (
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 # Prolog (declaration, comments, processing instructions, doctype), then the root tag.
-ROOT_TAG = (r"^\s*(?:<\?[^>]*\?>\s*|<!--(?s:.*?)-->\s*|<!DOCTYPE[^>]*>\s*)*"
+ROOT_TAG = (r"^\s*(?:<\?[^>]*\?>\s*|<!--(?s:.*?)-->\s*|<!DOCTYPE[^>\[]*(?:\[(?s:.*?)\]\s*)?>\s*)*"
             r"<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)")
 HTML_START = r"^(?i)\s*<(!DOCTYPE\s+html|html)"
 FORMATS = ["empty", "blank", "rss", "atom", "html", "broken", "other"]
@@ -47,8 +47,12 @@ def decoded_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def _ends_with_root(text: Column, root: str) -> Column:
-    """The document closes its root element last (only white space or comments after)."""
-    return text.rlike(r"</(?:[A-Za-z_][\w.\-]*:)?" + root + r"\s*>(?:\s++|<!--(?s:.*?)-->)*+$")
+    """The document ends with its root element, which may be an empty tag.
+
+    Only white space, comments and processing instructions may follow.
+    """
+    return text.rlike(r"(?:</(?:[A-Za-z_][\w.\-]*:)?" + root + r"\s*|/)>"
+                      r"(?:\s++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*+$")
 
 
 def classify(decoded: DataFrame) -> DataFrame:

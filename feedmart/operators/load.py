@@ -23,6 +23,7 @@ from feedmart.functions.text import code_points
 from feedmart.operators.checks import valid_files
 from feedmart.operators.feeds import feed_entries
 from feedmart.operators.gate import gate_files
+from feedmart.operators.ids import dense_ids
 from feedmart.operators.registry import registered_sources
 
 # Longest values the news table stores, in code points.
@@ -55,12 +56,14 @@ def candidate_files(files: DataFrame, checks: DataFrame, marks: DataFrame) -> Da
 def new_files(files: DataFrame, checks: DataFrame, marks: DataFrame) -> DataFrame:
     """Candidate files with their 1-based rank by ``file_id`` within the source.
 
-    The rank is a report column; the load itself orders files in the gate scan
-    and never needs a per-source window.
+    Files are numbered over all sources, then each source counts from its first
+    number, so no task holds all files of a source.
     """
-    by_source = Window.partitionBy("source").orderBy("file_id")
-    return candidate_files(files, checks, marks).withColumn(
-        "file_rank", F.row_number().over(by_source).cast("int"))
+    numbered = dense_ids(candidate_files(files, checks, marks), ["source", "file_id"], 0, "_n")
+    first = numbered.groupBy("source").agg(F.min("_n").alias("_first"))
+    return (numbered.join(first, "source")
+            .withColumn("file_rank", (F.col("_n") - F.col("_first") + 1).cast("int"))
+            .select("source", "file_id", "file_name", "request_ts", "mark", "file_rank"))
 
 
 def carry_forward(entries: DataFrame) -> DataFrame:

@@ -44,23 +44,18 @@ class Source:
 def source_list(feed_sources: DataFrame) -> list[Source]:
     """Registered sources in registry order, with clash-free column prefixes.
 
+    Of names that differ only in case, the one registered first keeps its plain
+    name, so a newcomer never renames the columns of a source already in the mart.
     Bounded by the number of registered feeds; used for per-source column
     names and for the category x source grid.
     """
     rows = registered_sources(feed_sources).orderBy("source_ord", "source").collect()
-    lowered: dict[str, int] = {}
-    for row in rows:
-        lowered[row.source.lower()] = lowered.get(row.source.lower(), 0) + 1
+    taken: set[str] = set()
     result = []
     for row in rows:
         prefix = row.source
-        if lowered[row.source.lower()] > 1:
+        if prefix.lower() in taken:
             prefix = f"{row.source}_{row.source_ord}"
+        taken.add(prefix.lower())
         result.append(Source(row.source, int(row.source_ord), prefix))
     return result
-
-
-def sources_frame(spark, sources: list[Source]) -> DataFrame:
-    """The collected registry back as a small DataFrame."""
-    return spark.createDataFrame(
-        [(s.name, s.ord) for s in sources], "source string, source_ord int")

@@ -20,7 +20,7 @@ from feedmart.operators import health, load, mart
 from feedmart.operators.registry import source_list
 from feedmart.plans.load_jobs import NEWS_COLUMNS, loaded_news
 from feedmart.plans.store import TableStore, open_store
-from feedmart.session import configure, run_dir
+from feedmart.session import configure, run_dir, shared_dir
 from feedmart.sources.tables import SCHEMAS, FeedTables, empty_table
 
 REFRESH_AS_OF = "2025-06-15 00:00:00"
@@ -34,6 +34,7 @@ def store_tables(store: TableStore) -> FeedTables:
 
 def _store(spark: SparkSession, tables_dir: str, store_root: str | None, job: str) -> TableStore:
     configure(spark)
+    shared_dir(spark)
     return open_store(spark, store_root or run_dir(spark, job), tables_dir)
 
 

@@ -35,7 +35,7 @@ def _fetcher(get: Callable[[str, float], bytes], timeout: float):
                 try:
                     body, error = get(url, timeout), None
                 except Exception as exc:
-                    body, error = None, f"{type(exc).__name__}: {exc}"[:500]
+                    body, error = None, f"{type(exc).__name__}: {exc}"
                 out.append((source, url, now, body, error))
             yield pd.DataFrame(out, columns=["source", "url", "request_ts", "body", "error"])
     return fetch

@@ -3,7 +3,7 @@
 import xml.etree.ElementTree as ET
 
 from feedmart.operators.feeds import detect_feed_format, feed_entries
-from feedmart.sources.tables import load_tables
+from feedmart.sources.tables import SCHEMAS, load_tables
 from tests.feedkit import ts
 
 ATOM = "{http://www.w3.org/2005/Atom}"
@@ -81,3 +81,17 @@ def test_much_white_space_after_the_root_is_read(spark):
 
     text = F.concat(F.lit("<rss></rss>"), F.repeat(F.lit("\n"), F.lit(50_000)))
     assert spark.range(1).select(_ends_with_root(text, "rss").alias("ok")).collect()[0]["ok"]
+
+
+def test_documents_with_unusual_ends_and_doctypes(spark):
+    """Made-up feeds that are well-formed in ways that few feeds use."""
+    item = "<rss><channel><item><title>t</title></item></channel></rss>"
+    bodies = {
+        "instruction after the root": (item + "<?end of feed?>", ("rss", 1)),
+        "doctype with declarations": ("<!DOCTYPE rss [<!ELEMENT rss ANY>]>" + item, ("rss", 1)),
+        "empty tag as root": ('<feed xmlns="http://www.w3.org/2005/Atom"/>', ("atom", 0)),
+    }
+    df = spark.createDataFrame([(name, None, body.encode()) for name, (body, _) in bodies.items()],
+                               SCHEMAS["feed_snapshots"])
+    got = {r.file_name: (r.format, r.entry_count) for r in detect_feed_format(df).collect()}
+    assert got == {name: expected for name, (_, expected) in bodies.items()}

@@ -30,6 +30,9 @@ DATES = [
     ("soon", None),
     ("01 Foo 2025 10:00:00 GMT", None),
     ("2025-06-01 10:00:00", None),
+    ("01 Jun 2025 10:00:00 +9900", None),
+    ("2025-06-01T10:00:00+25:00", None),
+    ("01 Jun 2025 10:00:60 GMT", None),
 ]
 
 

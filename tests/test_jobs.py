@@ -10,7 +10,7 @@ from feedmart.operators import mart
 from feedmart.operators.registry import source_list
 from feedmart.plans import daily, mart_jobs
 from feedmart.plans.store import open_store
-from feedmart.sources.tables import load_tables, read_table
+from feedmart.sources.tables import SCHEMAS, load_tables, read_table
 
 
 def rows(df):
@@ -96,3 +96,10 @@ def test_backfill_equals_a_refresh_per_day(spark, sf001):
                                       with_source_columns=False).drop("mart_id")
         got = backfill.filter(F.col("as_of_date") == day).drop("as_of_date")
         assert rows(got.select(*expected.columns)) == rows(expected)
+
+
+def test_a_name_that_differs_in_case_leaves_the_columns_of_the_first_one(spark):
+    registry = spark.createDataFrame(
+        [(1, "alpha", "u", 1, None), (2, "Alpha", "u", 2, None), (3, "beta", "u", 3, None)],
+        SCHEMAS["feed_sources"])
+    assert [s.column_prefix for s in source_list(registry)] == ["alpha", "Alpha_2", "beta"]
