@@ -22,6 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.llm.components import stored
+
 UNIT = regex.compile(r"\S(?:[^\n.!?\s]|[.!?]+(?=\S)|[^\S\n]+(?![\s\p{Lu}\p{Lt}]))*+[.!?]*")
 UNITS = "doc_id long, unit int, start int, end int, n_words int, a long, b long"
 
@@ -55,6 +57,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     shared = (units.groupBy("a", "b")
               .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
               .where("first_doc_id < last_doc_id").drop("last_doc_id"))
+    # Written first, so that the join can split a unit that very many documents hold.
+    shared = stored(shared, "units")
     repeated = units.join(shared, ["a", "b"]).where("doc_id > first_doc_id")
     # Units in a row have the same distance between their number and their rank.
     rank = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("unit"))
