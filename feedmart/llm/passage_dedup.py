@@ -1,13 +1,21 @@
-"""Passages that repeat across documents, found by hashing sentence-like units.
+"""Passages of ``min_words`` words or more that an earlier document holds word for word.
 
-A unit ends at a line break, after a sentence, or before a capital letter, so a
-passage pasted into the middle of a sentence still falls into whole units.
-Units are normalised (A-Z in lower case, single spaces), hashed and grouped over
-all documents.  The document with the smallest id keeps a unit; in the others it
-is repeated.  Neighbouring repeated units form a passage, which counts from
-``min_words`` words on.
+A passage may begin and end anywhere.  Words are compared with A-Z in lower case,
+whatever white space stands between them.  The document with the smallest id keeps
+a passage; in the others it is repeated.
 
-A null text has no units.  Rows that share an id are taken as one document, and
+What counts are windows of ``min_words`` words.  To compare them all without a row
+for each, neighbouring windows whose smallest hash of a few words lies in the same
+place (their key) form a segment.  Equal windows have equal keys, so:
+
+* a segment that an earlier document holds as well is repeated as a whole;
+* only where a key occurs in different segments, at the edges of copies and around
+  edits, are single windows compared.
+
+Repeated windows in a row form a passage.  Each ``min_words`` words in a row of it
+thus stand in a row in one earlier document too.
+
+A null text has no words.  Rows that share an id are taken as one document, and
 rows without an id are left out.
 """
 
@@ -15,58 +23,159 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pandas as pd
-import regex
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.llm.components import stored
 
-UNIT = regex.compile(r"\S(?:[^\n.!?\s]|[.!?]+(?=\S)|[^\S\n]+(?![\s\p{Lu}\p{Lt}]))*+[.!?]*")
-UNITS = "doc_id long, unit int, start int, end int, n_words int, a long, b long"
+SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+BATCH_CHARS = 2_000_000
+# ``at`` is the number of the first window and ``n`` how many there are.
+SEGMENTS = "doc_id long, at int, n int, start int, end int, a long, b long, key long"
+
+
+def mix(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Hashes of pairs of hashes; the order matters."""
+    z = (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + y
+    z = (z ^ (z >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return z ^ (z >> np.uint64(32))
+
+
+def in_a_row(hashes: np.ndarray, n: int) -> np.ndarray:
+    """The hash of every ``n`` neighbours, from overlapping halves."""
+    length = 1
+    while length < n:
+        step = min(length, n - length)
+        hashes = mix(hashes[:, :-step], hashes[:, step:])
+        length += step
+    return hashes
+
+
+def text_windows(texts: list[str], min_words: int) -> pd.DataFrame:
+    """Every window: its text, number, span, 128-bit hash (``a``, ``b``), key and key's place."""
+    data = "\n".join(texts).encode().lower()
+    codes, words = pd.factorize(np.array(data.split(), object))
+    if len(codes) < min_words:
+        return pd.DataFrame(columns=["text", "at", "start", "end", "a", "b", "key", "place"])
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.uint64)
+    hashes = np.ascontiguousarray(digests.reshape(-1, 2)[codes].T)
+
+    raw = np.frombuffer(data, np.uint8)
+    blank = np.concatenate([[True], SPACE[raw], [True]])
+    points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
+    starts = points[np.flatnonzero(blank[:-1] & ~blank[1:])]
+    ends = points[np.flatnonzero(~blank[:-1] & blank[1:])]
+    sizes = np.array([len(text) + 1 for text in texts])
+    begins = np.cumsum(sizes) - sizes
+    owner = np.searchsorted(begins, starts, "right") - 1
+    first = np.searchsorted(owner, np.arange(len(texts)))
+
+    few = (min_words + 2) // 3
+    keys = in_a_row(hashes, few)[0]
+    place = np.lib.stride_tricks.sliding_window_view(keys, min_words - few + 1).argmin(axis=1)
+    place += np.arange(len(place))
+    last = min_words - 1
+    inside = np.flatnonzero(owner[:len(owner) - last] == owner[last:])
+    text = owner[inside]
+    a, b = in_a_row(hashes, min_words)[:, inside].view(np.int64)
+    return pd.DataFrame({"text": text, "at": inside - first[text],
+                         "start": starts[inside] - begins[text],
+                         "end": ends[inside + last] - begins[text], "a": a, "b": b,
+                         "key": keys[place[inside]].view(np.int64), "place": place[inside]})
+
+
+def text_segments(windows: pd.DataFrame) -> pd.DataFrame:
+    """Windows in a row with their key in the same place, as one row."""
+    place = windows["place"].to_numpy()
+    new = np.ones(len(place), bool)
+    new[1:] = place[1:] != place[:-1]
+    low = np.flatnonzero(new)
+    high = np.append(low, len(place))[1:] - 1
+    found = windows.iloc[low].reset_index(drop=True)
+    found["n"] = high - low + 1
+    found["end"] = windows["end"].to_numpy()[high]
+    # The first and the last window overlap, so they and the number tell all words.
+    for name in "ab":
+        hashes = windows[name].to_numpy().astype(np.int64).view(np.uint64)
+        found[name] = mix(hashes[low] + found["n"].to_numpy().astype(np.uint64),
+                          hashes[high]).view(np.int64)
+    return found
+
+
+def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for _, part in batch.groupby(batch["text"].str.len().cumsum() // BATCH_CHARS):
+            yield part
 
 
-def text_units(text: str) -> Iterator[tuple[int, ...]]:
-    """Number, start, end, words and 128-bit hash (as two numbers) of each unit."""
-    for number, found in enumerate(UNIT.finditer(text)):
-        words = found[0].encode().lower().split()
-        digest = xxhash.xxh3_128_digest(b" ".join(words))
-        yield (number, *found.span(), len(words), int.from_bytes(digest[:8], "big", signed=True),
-               int.from_bytes(digest[8:], "big", signed=True))
+def output(found: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
+    found["doc_id"] = part["doc_id"].to_numpy()[found["text"].to_numpy(int)]
+    return found[re.findall(r"(\w+) \w+", SEGMENTS)]
 
 
-def split_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = re.findall(r"(\w+) \w+", UNITS)
-    for batch in batches:
-        for at in range(0, len(batch), 500):
-            part = batch.iloc[at:at + 500]
-            yield pd.DataFrame([(doc_id, *unit) for doc_id, text in zip(part["doc_id"], part["text"])
-                                for unit in text_units(text)], columns=columns)
+def split_segments(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+    for part in parts(batches):
+        yield output(text_segments(text_windows(part["text"].tolist(), min_words)), part)
+
+
+def split_windows(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+    """The single windows of the segments whose hashes are in ``wanted``."""
+    for part in parts(batches):
+        windows = text_windows(part["text"].tolist(), min_words)
+        segments = text_segments(windows)
+        wanted = segments["a"].isin(np.concatenate(part["wanted"].tolist()))
+        yield output(windows[np.repeat(wanted.to_numpy(), segments["n"])].assign(n=1), part)
+
+
+def held_before(rows: DataFrame, name: str) -> DataFrame:
+    """The rows whose hash a document with a smaller id has too, with the smallest such id."""
+    # Counted before the shuffle as far as each task sees a hash.
+    shared = (rows.groupBy("a", "b")
+              .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
+              .where("first_doc_id < last_doc_id").drop("last_doc_id"))
+    # Written first, so that the join can split a hash that very many documents hold.
+    return (rows.join(stored(shared, name), ["a", "b"]).where("doc_id > first_doc_id")
+            .select("doc_id", "at", "n", "start", "end", "first_doc_id"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``doc_id``, ``start``, ``end`` (code points), ``n_words``, and ``first_doc_id``.
 
-    ``first_doc_id`` is the smallest id among the documents that keep a unit of it.
+    ``first_doc_id`` is the smallest id found among the documents that hold
+    ``min_words`` words or more of the passage in a row.  Passages can overlap.
     """
-    units = (docs.select(F.col("doc_id").cast("long"), "text")
-             .where("doc_id IS NOT NULL AND text IS NOT NULL").mapInPandas(split_units, UNITS))
-    # Counted before the shuffle as far as each task sees a unit.
-    shared = (units.groupBy("a", "b")
-              .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-              .where("first_doc_id < last_doc_id").drop("last_doc_id"))
-    # Written first, so that the join can split a unit that very many documents hold.
-    shared = stored(shared, "units")
-    repeated = units.join(shared, ["a", "b"]).where("doc_id > first_doc_id")
-    # Units in a row have the same distance between their number and their rank.
-    rank = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("unit"))
-    return (repeated.withColumn("run", F.col("unit") - rank)
+    docs = (docs.select(F.col("doc_id").cast("long"), "text")
+            .where("doc_id IS NOT NULL AND text IS NOT NULL"))
+    segments = stored(docs.mapInPandas(partial(split_segments, min_words=min_words), SEGMENTS),
+                      "segments")
+    differing = stored(segments.groupBy("key").agg(
+        F.min("a").alias("a"), F.max("a").alias("z"),
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("a < z AND first < last").select("key"), "keys")
+    # The first document with a segment stands for all that hold the same one.
+    wanted = (segments.join(differing, "key", "left_semi")
+              .groupBy("a", "b").agg(F.min("doc_id").alias("doc_id"))
+              .groupBy("doc_id").agg(F.collect_list("a").alias("wanted")))
+    windows = stored(docs.join(wanted, "doc_id").mapInPandas(
+        partial(split_windows, min_words=min_words), SEGMENTS).drop("key"), "windows")
+    repeated = held_before(segments, "shared").union(held_before(windows, "shared"))
+
+    so_far = Window.partitionBy("doc_id").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.coalesce(F.col("at") > F.max(F.col("at") + F.col("n")).over(before), F.lit(True))
+    return (repeated.withColumn("apart", apart.cast("int"))
+            .withColumn("run", F.sum("apart").over(so_far))
             .groupBy("doc_id", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                 F.sum("n_words").alias("n_words"), F.min("first_doc_id").alias("first_doc_id"))
-            .where(F.col("n_words") >= min_words).drop("run"))
+                 (F.max(F.col("at") + F.col("n")) - F.min("at") + (min_words - 1))
+                 .cast("long").alias("n_words"),
+                 F.min("first_doc_id").alias("first_doc_id"))
+            .drop("run"))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -79,7 +188,7 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
             at, kept = 0, []
             for span in sorted(found, key=lambda s: s["start"]):
                 kept.append(text[at:span["start"]])
-                at = span["end"]
+                at = max(at, span["end"])
             return "".join([*kept, text[at:]])
 
         return pd.Series([one(t, s) for t, s in zip(texts, spans)], dtype=object)
