@@ -1,8 +1,9 @@
-"""Passages of ``min_words`` words or more that an earlier document holds word for word.
+"""Passages of ``min_words`` words or more that stand word for word in an earlier place.
 
 A passage may begin and end anywhere.  Words are compared with A-Z in lower case,
 whatever white space stands between them.  The document with the smallest id keeps
-a passage; in the others it is repeated.
+a passage; in the others it is repeated.  So is a later copy within one document,
+which is marked as such.
 
 What counts are windows of ``min_words`` words.  To compare them all without a row
 for each, neighbouring windows whose smallest hash of a few words lies in the same
@@ -13,7 +14,7 @@ place (their key) form a segment.  Equal windows have equal keys, so:
   edits, are single windows compared.
 
 Repeated windows in a row form a passage.  Each ``min_words`` words in a row of it
-thus stand in a row in one earlier document too.
+thus stand in a row in one earlier document too, or earlier in the same one.
 
 A null text has no words.  Rows that share an id are taken as one document, and
 rows without an id are left out.
@@ -35,8 +36,10 @@ from feedmart.llm.components import stored
 
 SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 BATCH_CHARS = 2_000_000
-# ``at`` is the number of the first window and ``n`` how many there are.
-SEGMENTS = "doc_id long, at int, n int, start int, end int, a long, b long, key long"
+# ``at`` is the number of the first window and ``n`` how many there are.  With ``own``,
+# the same document holds them before.
+SEGMENTS = ("doc_id long, at int, n int, start int, end int, a long, b long, key long, "
+            "own boolean")
 
 
 def mix(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -107,20 +110,31 @@ def text_segments(windows: pd.DataFrame) -> pd.DataFrame:
     return found
 
 
+def own_repeats(windows: pd.DataFrame, segments: pd.DataFrame, min_words: int) -> pd.DataFrame:
+    """Windows that the same text holds before, without overlapping its first copy."""
+    again = segments.duplicated(["text", "key"], keep=False).to_numpy()
+    found = windows[np.repeat(again, segments["n"])]
+    first = found.groupby(["text", "a", "b"])["at"].transform("min")
+    return found[found["at"] - first >= min_words].assign(n=1)
+
+
 def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for _, part in batch.groupby(batch["text"].str.len().cumsum() // BATCH_CHARS):
             yield part
 
 
-def output(found: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
-    found["doc_id"] = part["doc_id"].to_numpy()[found["text"].to_numpy(int)]
+def output(found: pd.DataFrame, part: pd.DataFrame, own: bool = False) -> pd.DataFrame:
+    found = found.assign(doc_id=part["doc_id"].to_numpy()[found["text"].to_numpy(int)], own=own)
     return found[re.findall(r"(\w+) \w+", SEGMENTS)]
 
 
 def split_segments(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
     for part in parts(batches):
-        yield output(text_segments(text_windows(part["text"].tolist(), min_words)), part)
+        windows = text_windows(part["text"].tolist(), min_words)
+        segments = text_segments(windows)
+        yield output(segments, part)
+        yield output(own_repeats(windows, segments, min_words), part, own=True)
 
 
 def split_windows(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
@@ -140,19 +154,21 @@ def held_before(rows: DataFrame, name: str) -> DataFrame:
               .where("first_doc_id < last_doc_id").drop("last_doc_id"))
     # Written first, so that the join can split a hash that very many documents hold.
     return (rows.join(stored(shared, name), ["a", "b"]).where("doc_id > first_doc_id")
-            .select("doc_id", "at", "n", "start", "end", "first_doc_id"))
+            .select("doc_id", "own", "at", "n", "start", "end", "first_doc_id"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """``doc_id``, ``start``, ``end`` (code points), ``n_words``, and ``first_doc_id``.
+    """``doc_id``, ``start``, ``end`` (code points), ``n_words``, ``first_doc_id`` and ``own``.
 
     ``first_doc_id`` is the smallest id found among the documents that hold
-    ``min_words`` words or more of the passage in a row.  Passages can overlap.
+    ``min_words`` words or more of the passage in a row.  Where ``own`` is true, the
+    document itself holds the passage before.  Passages can overlap.
     """
     docs = (docs.select(F.col("doc_id").cast("long"), "text")
             .where("doc_id IS NOT NULL AND text IS NOT NULL"))
-    segments = stored(docs.mapInPandas(partial(split_segments, min_words=min_words), SEGMENTS),
-                      "segments")
+    found = stored(docs.mapInPandas(partial(split_segments, min_words=min_words), SEGMENTS),
+                   "segments")
+    segments = found.where("NOT own")
     differing = stored(segments.groupBy("key").agg(
         F.min("a").alias("a"), F.max("a").alias("z"),
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -163,19 +179,22 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
               .groupBy("doc_id").agg(F.collect_list("a").alias("wanted")))
     windows = stored(docs.join(wanted, "doc_id").mapInPandas(
         partial(split_windows, min_words=min_words), SEGMENTS).drop("key"), "windows")
-    repeated = held_before(segments, "shared").union(held_before(windows, "shared"))
+    own = found.where("own").select("doc_id", "own", "at", "n", "start", "end",
+                                    F.col("doc_id").alias("first_doc_id"))
+    repeated = held_before(segments, "shared").union(held_before(windows, "shared")).union(own)
 
-    so_far = Window.partitionBy("doc_id").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = (Window.partitionBy("doc_id", "own").orderBy("at")
+              .rowsBetween(Window.unboundedPreceding, 0))
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
     apart = F.coalesce(F.col("at") > F.max(F.col("at") + F.col("n")).over(before), F.lit(True))
     return (repeated.withColumn("apart", apart.cast("int"))
             .withColumn("run", F.sum("apart").over(so_far))
-            .groupBy("doc_id", "run")
+            .groupBy("doc_id", "own", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
                  (F.max(F.col("at") + F.col("n")) - F.min("at") + (min_words - 1))
                  .cast("long").alias("n_words"),
                  F.min("first_doc_id").alias("first_doc_id"))
-            .drop("run"))
+            .select("doc_id", "start", "end", "n_words", "first_doc_id", "own"))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def pack(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Passages of 50 words or more that an earlier document also holds."""
+    """Passages of 50 words or more that stand in an earlier place too."""
     return passage_dedup.repeated_passages(table(spark, sf_dir, "documents"))
 
 
