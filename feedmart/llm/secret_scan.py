@@ -12,7 +12,8 @@ The three combine into one p-value (Fisher).  For random strings p-values are
 spread evenly, while words and identifiers crowd near 0.  From the share above
 one half follows, for each class of lengths, how many strings are random, and so
 the smallest p-value at which the false discoveries stay below ``max_false``.
-Short strings, whose tests tell little, thus need a higher one.
+Short strings, whose tests tell little, thus need a higher one.  A class with too few
+strings for that takes the lowest, so that a lone key is found.
 
 Positions are code points, with the end exclusive.  A null text counts as empty.
 """
@@ -44,7 +45,10 @@ ALPHABETS = {
     r"^[A-Za-z0-9]+$": LETTERS + string.digits,
 }
 BASE64 = LETTERS + string.digits + "+/"
-GRID = [i / 20 for i in range(1, 11)]
+# A threshold t misses a share t of the random strings, so it begins near 0.
+GRID = [0.0001, 0.001, 0.01, *(i / 20 for i in range(1, 11))]
+# With fewer strings in a class, their shares tell nothing about false discoveries.
+FEW = 20
 
 
 def spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0) -> Column:
@@ -123,6 +127,9 @@ def least_p_values(candidates: DataFrame, max_false: float) -> dict[int, float]:
     counts = [F.count_if(F.col("p") >= t).alias(str(i)) for i, t in enumerate(GRID)]
     found = {}
     for row in candidates.groupBy("length_class").agg(*counts).collect():
+        if row["0"] < FEW:
+            found[row["length_class"]] = GRID[0]
+            continue
         random = 2 * row[str(len(GRID) - 1)]
         found[row["length_class"]] = next(
             (t for i, t in enumerate(GRID)
