@@ -1,4 +1,4 @@
-"""Groups of near-duplicate documents: an exact Jaccard join on word shingles.
+"""Groups of near-duplicate documents, exact by the Jaccard similarity of word shingles.
 
 Two documents link when their sets of 5-word shingles have a Jaccard similarity
 of at least ``THRESHOLD`` percent.  Documents with equal sets are one class from
@@ -14,6 +14,9 @@ the start, so copies cost no pairs.  The join then works on classes:
    shingle that two sets share, their places bound what can still follow, so most
    pairs end there.  All others are compared.
 
+The result is groups, not links: classes that already share a group are not compared,
+since a large group has too many pairs to list.  No group is lost by that.
+
 Every candidate is verified on the whole sets.  A document without words has an
 empty set and links with nothing.  Rows that share an id count as one document
 if their texts are equal, else each of them can link it; a null id is left out.
