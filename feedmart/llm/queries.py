@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.llm import (chat_format, language_id, packing, passage_dedup,
-                          quality_rules, secret_scan, token_counts)
+                          quality_rules, secret_scan, token_alignment, token_counts, toxicity)
 from feedmart.llm import benchmark_leaks as benchmark_leaks_
 from feedmart.llm import line_dedup as line_dedup_
 from feedmart.llm import near_duplicates as near_duplicates_
@@ -101,9 +101,13 @@ def languages_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "held_out", "lang_pred", "score")
 
 
+def held_out() -> Column:
+    """A fifth of all documents, from which no model learns."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
 def predicted_languages(docs: DataFrame) -> DataFrame:
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    docs = docs.withColumn("held_out", held_out)
+    docs = docs.withColumn("held_out", held_out())
     model = language_id.learn(docs.where(~F.col("held_out") & F.col("doc_id").isNotNull()))
     return language_id.identify(docs, model)
 
@@ -117,3 +121,18 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark items found in documents, with score and overlaps."""
     return benchmark_leaks_.find_leaks(table(spark, sf_dir, "documents"),
                                        table(spark, sf_dir, "benchmark"))
+
+
+def toxicity_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is toxic; a fifth is held out from learning."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = toxicity.learn(docs, table(spark, sf_dir, "labels").where(~held_out()))
+    return toxicity.score(docs.select("doc_id", held_out().alias("held_out"), "text"), model) \
+        .drop("text")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tokens of two vocabularies aligned in every document."""
+    return token_alignment.align_tokens(table(spark, sf_dir, "documents"),
+                                        tokenizer("byte_bpe_50k.json"),
+                                        tokenizer("piece_bpe_32k.model"))
