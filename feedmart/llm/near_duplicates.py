@@ -6,18 +6,21 @@ the start, so copies cost no pairs.  The join then works on classes:
 
 1. A fixed-size table counts, over all documents, how often shingles of each
    hash slot occur.  Shingles are ordered by it, rarest first.
-2. Similar sets share at least one of their first shingles (the prefix).  Classes
+2. Similar sets share at least two of their first shingles (the prefix).  Classes
    are indexed by each shingle of it, with its place.
 3. Within a shingle's classes each one is first compared with a central one.
    That joins a large group by as many pairs as it has members.
-4. What is left are classes that share a shingle but no group yet.  At the first
-   shingle that two sets share, their places bound what can still follow, so most
-   pairs end there.  All others are compared.
+4. What is left are classes that share a shingle but no group yet.  A shingle in few
+   groups is a key of its own.  Frequent shingles are only keys in combinations of
+   two, so that a passage in many dissimilar texts doesn't bring them all together.
+
+At each key the places of its shingles bound what two sets can still share, so most
+pairs end there.  Texts are fetched for the others only, and compared as whole sets.
 
 The result is groups, not links: classes that already share a group are not compared,
 since a large group has too many pairs to list.  No group is lost by that.
 
-Every candidate is verified on the whole sets.  A document without words has an
+A document without words has an
 empty set and links with nothing.  Rows that share an id count as one document
 if their texts are equal, else each of them can link it; a null id is left out.
 """
@@ -28,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.components import connected_components, stored
@@ -39,12 +42,17 @@ SLOTS = 1 << 20
 SLOT_BLOCKS = 16
 # Rows of one shingle that a task may get at most, by the count of its slot.
 SLICE_ROWS = 100_000
+# Shingles in more groups are combined in twos.
+FREQUENT_GROUPS = 100
+# Bits of the filter that picks the texts to fetch.
+FETCH_BITS = 1 << 23
+FETCH_SLOT = f"CAST(pmod(xxhash64(doc_id), {FETCH_BITS}) AS INT)"
 
 
 def prefix_size(n: int) -> int:
-    """Of this many first shingles, similar sets of ``n`` or more share at least one."""
+    """Of this many first shingles, similar sets of ``n`` or more share at least two."""
     least = -(-n * THRESHOLD // 100)
-    return min(n, n - least + 1)
+    return min(n, n - least + 2)
 
 
 def digest(shingles: np.ndarray) -> int:
@@ -146,7 +154,34 @@ def shared_shingles(postings: DataFrame) -> DataFrame:
                                "marked boolean").select("shingle", "set", "n", "place"))
 
 
-def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def texts_of(sets: DataFrame, docs: DataFrame, documents: DataFrame) -> DataFrame:
+    """``set`` and ``text`` for some classes, each from its first document.
+
+    A filter of fixed size leaves out most other documents before texts are shuffled.
+    """
+    owners = stored(documents.join(sets, "set").groupBy("set")
+                    .agg(F.min("doc_id").alias("doc_id")), "owners")
+    slot = F.expr(FETCH_SLOT)
+    wanted = np.zeros(FETCH_BITS // 64, np.int64)
+    for row in (owners.groupBy(F.floor(slot / 64).alias("word"))
+                .agg(F.bit_or(F.expr(f"shiftleft(1L, {FETCH_SLOT} % 64)")).alias("bits")).collect()):
+        wanted[row["word"]] = row["bits"]
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at = batch["slot"].to_numpy()
+            rows = batch[(shared.value[at // 64] >> (at % 64) & 1).astype(bool)]
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "text": rows["text"],
+                                "set": [digest(shingle_hashes(t)) for t in rows["text"]]})
+
+    found = docs.select("doc_id", "text", slot.alias("slot")).mapInPandas(
+        pick, "doc_id long, text binary, set long")
+    return stored(found.join(owners, ["doc_id", "set"]).dropDuplicates(["set"])
+                  .select("set", "text"), "texts")
+
+
+def similar(pairs: DataFrame, docs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) of classes that are similar enough."""
     @F.pandas_udf("boolean")
     def enough(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -159,11 +194,24 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             found.append(100 * both >= THRESHOLD * (len(a) + len(b) - both))
         return pd.Series(found, dtype=bool)
 
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(),
+                     docs, documents)
     left = texts.select(F.col("set").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("set").alias("b"), F.col("text").alias("right"))
     return pairs.join(right, "b").join(left, "a").where(enough("left", "right")).select("a", "b")
 
 
+def may_reach(x: str, y: str) -> Column:
+    """Whether two sets can be similar whose first or second shared shingle stands here."""
+    most = f"(1 + least({x}.n - {x}.place, {y}.n - {y}.place))"
+    return F.expr(f"100 * {most} >= {THRESHOLD} * ({x}.n + {y}.n - {most})")
+
+
+def ordered(a: str, b: str) -> list[Column]:
+    """A pair with the larger class first."""
+    return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
+
+
 def star_pairs(shared: DataFrame) -> DataFrame:
     """Each class with the centre of every shingle in its prefix.
 
@@ -173,24 +221,40 @@ def star_pairs(shared: DataFrame) -> DataFrame:
     share = (shared.groupBy("set").agg((F.count(F.lit(1)) / F.first("n")).alias("share"))
              # Equal shares are decided by the digest.
              .withColumn("share", F.round("share", 3) + F.col("set") % 1_000_000 / 1e10))
-    centres = (shared.join(share, "set").groupBy("shingle").agg(F.max_by("set", "share").alias("b")))
-    return shared.join(centres, "shingle").where("set != b").select(
-        F.col("set").alias("a"), "b").distinct()
+    centres = (shared.join(share, "set").groupBy("shingle")
+               .agg(F.max_by(F.struct("set", "n", "place"), "share").alias("centre")))
+    return (shared.alias("x").join(centres, "shingle")
+            .where((F.col("x.set") != F.col("centre.set")) & may_reach("x", "centre"))
+            .select(*ordered("x.set", "centre.set")).distinct())
 
 
 def open_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of classes that share a key but belong to different groups."""
+    """Pairs of classes that share a key but belong to different groups.
+
+    Two similar sets share two shingles of their prefixes.  If one of them is in few
+    groups, it is a key; else both are frequent, and so their combination is.
+    """
     rows = (shared.join(groups.toDF("set", "group"), "set", "left")
             .withColumn("group", F.coalesce("group", "set")))
-    several = (rows.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-               .where("low != high").select("shingle"))
-    rows = stored(rows.join(several, "shingle"), "open")
-    x, y = rows.alias("x"), rows.alias("y")
-    most = "least(x.n - x.place, y.n - y.place)"
-    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle"))
+    held = (rows.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1"))
+    rows = stored(rows.join(held, "shingle").select(
+        "set", "n", "place", "group", "shingle",
+        (F.col("groups") > FREQUENT_GROUPS).alias("frequent")), "open")
+    often = rows.where("frequent")
+    later = often.select("set", F.col("shingle").alias("other"), F.col("place").alias("at"))
+    combined = (often.join(later, "set").where("place < at")
+                .select("set", "n", F.col("at").alias("place"), "group",
+                        F.xxhash64("shingle", "other").alias("key"), "frequent"))
+    keys = stored(rows.where("NOT frequent")
+                  .select("set", "n", "place", "group", F.col("shingle").alias("key"), "frequent")
+                  .union(combined), "keys")
+    x, y = keys.alias("x"), keys.alias("y")
+    return (x.join(y, (F.col("x.key") == F.col("y.key"))
+                   & (F.col("x.frequent") == F.col("y.frequent"))
                    & (F.col("x.set") > F.col("y.set")) & (F.col("x.group") != F.col("y.group"))
-                   & F.expr(f"100 * {most} >= {THRESHOLD} * (x.n + y.n - {most})"))
-            .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct())
+                   & may_reach("x", "y"))
+            .select(*ordered("x.set", "y.set")).distinct())
 
 
 def group(docs: DataFrame) -> DataFrame:
@@ -201,18 +265,12 @@ def group(docs: DataFrame) -> DataFrame:
     documents = described.where("block < 0").drop("block", "counts")
     shared = stored(shared_shingles(index(docs, slot_counts(described))), "shared")
 
-    # One text for each class that shares anything.
-    owners = (documents.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-              .join(shared.select("set").distinct(), "set"))
-    @F.pandas_udf("long")
-    def set_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([digest(shingle_hashes(text)) for text in texts], dtype="int64")
-
-    texts = stored(docs.join(owners, "doc_id").where(set_of("text") == F.col("set"))
-                   .dropDuplicates(["set"]).select("set", "text"), "texts")
-
-    links = stored(similar(star_pairs(shared), texts), "stars")
-    more = similar(open_pairs(shared, connected_components(links)), texts)
+    sets = documents.where("n > 0").select("set", "doc_id")
+    tried = stored(star_pairs(shared), "tried")
+    links = stored(similar(tried, docs, sets), "stars")
+    pairs = stored(open_pairs(shared, connected_components(links))
+                   .join(tried, ["a", "b"], "left_anti"), "pairs")
+    more = similar(pairs, docs, sets)
     groups = connected_components(links.union(more)).toDF("set", "group")
 
     members = (documents.join(groups, "set", "left")

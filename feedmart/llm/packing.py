@@ -19,9 +19,12 @@ packed one by one.
 from __future__ import annotations
 
 import functools
+import json
+import re
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,56 +32,47 @@ from tokenizers import Tokenizer
 from feedmart.llm.token_counts import byte_letters
 from feedmart.session import run_dir
 
-CACHED_WORDS = 600_000
-# Up to here letters have one form only, so that they need no normalisation.
-LAST_LATIN = "\u024f"
-# The letter that stands for each byte in the vocabulary.
-LETTERS = {byte: letter for letter, byte in byte_letters().items()}
+# Letters up to here have one form only, and their small letters are among them.
+LATIN = [chr(c) for c in range(1, 0x180) if c != 0x130]
+LETTERS = "".join(c for c in LATIN if c.isalpha())
+DIGITS = "".join(c for c in LATIN if c.isnumeric())
+# Other letters, and control characters that Python takes for white space.
+find_other = re.compile("[^\x01-\x1b\x20-\u012f\u0131-\u017f\u2010-\u2027]").search
+find_pieces = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]"
+                         f"|[^\\s{LETTERS}{DIGITS}]+").findall
+WORD_END = "</w>"
 SLICE_ROWS = 200_000
 
 
-class WordEncoder(dict):
-    """Token ids by word, encoding each distinct word once.
+class WordEncoder:
+    """Token ids by a vocabulary of lower-case words that drops white space.
 
-    Words are lower-cased UTF-8 and ids unsigned 32-bit numbers.  It needs a
-    vocabulary that drops white space and case, so that the ids of a text are
-    those of its lower-cased words in a row.
+    Texts of Latin letters are split here and merged by a faster library, which takes
+    the end of a word as one more byte.  The tokenizer itself reads all other texts,
+    and those that hold the name of a special token.
     """
 
     def __init__(self, tokenizer_json: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
-        if (self.encode("A b,\n") != self[b"a"] + self[b"b"] + self[b","]
-                or self["\u00c9a".encode()] != self.encode("\u00c9a")):
-            raise ValueError("the vocabulary has to drop white space and case")
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids,
-                        "<u4").tobytes()
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if text[-1] in ",." and text[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]  # the mark is always a piece of its own
-        elif (lower := text.lower()).isalpha() and max(lower) <= LAST_LATIN:
-            # Plain letters are one piece, which the bare model takes as it is.
-            letters = lower.encode().decode("latin-1").translate(LETTERS)
-            ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
-        else:
-            ids = self.encode(text)
-        self[word] = ids
-        return ids
-
-    def text_ids(self, text: str, end_id: int) -> np.ndarray:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        # ASCII white space and capitals only; the library handles all others.
-        words = text.encode().lower().split()
-        return np.frombuffer(b"".join([self[w] for w in words] + [np.uint32(end_id).tobytes()]),
-                             "<u4")
+        described, letters = json.loads(tokenizer_json), byte_letters()
+        special = {token["id"] for token in described["added_tokens"]}
+        self.special = [token["content"] for token in described["added_tokens"]]
+        ranks = {bytes(letters[c] for c in token.removesuffix(WORD_END))
+                 + b"\0" * token.endswith(WORD_END): i
+                 for token, i in described["model"]["vocab"].items() if i not in special}
+        self.merges = tiktoken.Encoding("words", pat_str="[^\0]+\0", mergeable_ranks=ranks,
+                                        special_tokens={})
+        for text in ("It's  A b,\n12 \u00c9a!?", " ", "word"):
+            if self.ids(text) != self.tokenizer.encode(text, add_special_tokens=False).ids:
+                raise ValueError("the vocabulary has to hold lower-case words with their ends")
+
+    def ids(self, text: str) -> list[int]:
+        if find_other(text) or any(token in text for token in self.special):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        pieces = find_pieces(text.lower())
+        return self.merges.encode_ordinary("\0".join([*pieces, ""])) if pieces else []
 
 
 @functools.lru_cache(2)
@@ -99,7 +93,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int,
 
     @F.pandas_udf("array<binary>")
     def cut(texts: pd.Series) -> pd.Series:
-        found = (encoder(vocabulary).text_ids(text, end_id) for text in texts.fillna(""))
+        found = (np.array([*encoder(vocabulary).ids(text), end_id], "<u4")
+                 for text in texts.fillna(""))
         return pd.Series([[ids[i:i + capacity].tobytes() for i in range(0, len(ids), capacity)]
                           for ids in found])
 

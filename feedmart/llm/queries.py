@@ -18,6 +18,8 @@ from feedmart.llm import line_dedup as line_dedup_
 from feedmart.llm import near_duplicates as near_duplicates_
 from feedmart.session import configure
 
+SEQUENCE_TOKENS = 2048
+
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
@@ -57,14 +59,14 @@ def token_counts_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens, one row per piece."""
-    return pack(table(spark, sf_dir, "documents"))
-
-
-def pack(docs: DataFrame) -> DataFrame:
-    pieces = packing.token_pieces(docs, tokenizer("word_bpe_49k.json"), 2048)
+    pieces = token_pieces(table(spark, sf_dir, "documents"))
     return packing.assign_sequences(
         pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
-        2048)
+        SEQUENCE_TOKENS)
+
+
+def token_pieces(docs: DataFrame) -> DataFrame:
+    return packing.token_pieces(docs, tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import benchmark_leaks, language_id, line_dedup, near_duplicates, queries
+from feedmart.llm import benchmark_leaks, language_id, line_dedup, near_duplicates, packing, queries
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,5 +40,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the remaining documents into training sequences, one row per piece."""
-    return queries.pack(docs)
+    """Pack the remaining documents into training sequences.
+
+    One row per piece with its token ids, and where it stands in which sequence.
+    """
+    return packing.assign_sequences(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
