@@ -13,8 +13,12 @@ an item of one sentence is all question.
 
 Passages are twice as long as the longest item and overlap by half, so an item
 lies whole in one of them.  The index is built for ``SHARD_ITEMS`` items at a
-time, with a pass over the documents for each, so its size is bounded.  Null or
-empty texts, and items without words, match nothing.
+time, with a pass over the documents for each, so its size is bounded.  Word
+statistics cover all items, so scores don't depend on how the items are dealt.
+
+Null or empty texts match nothing.  Items of fewer than ``MIN_WORDS`` words would
+match by chance: they are not searched, and ``unsearched_items`` lists them.
+Repeated documents are searched one by one and give one row for each id.
 """
 
 from __future__ import annotations
@@ -29,10 +33,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.llm.components import stored
+
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 8
 SHARD_ITEMS = 2000
 WINDOW = 3
+MIN_WORDS = 8
 LEAKS = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
@@ -65,8 +72,14 @@ def question_and_answer(text: str) -> tuple[set, set]:
                  for p in (parts[:split], parts[split:]))
 
 
-def build(items: list[tuple[int, str]]) -> Index:
-    texts = [text_words(text) for _, text in items]
+class Statistics(NamedTuple):
+    items: int
+    mean_words: float
+
+
+def build(items: list[tuple[int, str, dict[str, int]]], all_items: Statistics) -> Index:
+    """The index of items, each with its words and how many of all items hold them."""
+    texts = [text_words(text) for _, text, _ in items]
     lengths = np.array([len(t) for t in texts])
     words: dict[bytes, int] = {}
     for text in texts:
@@ -77,12 +90,15 @@ def build(items: list[tuple[int, str]]) -> Index:
     for item, text in enumerate(texts):
         for word, count in Counter(text).items():
             weights[words[word], item] = count * (K1 + 1) / (
-                count + K1 * (1 - B + B * lengths[item] / lengths.mean()))
-    holders = (weights > 0).sum(axis=1, keepdims=True)
-    weights *= np.log(1 + (len(items) - holders + 0.5) / (holders + 0.5))
+                count + K1 * (1 - B + B * lengths[item] / all_items.mean_words))
+    holders = np.zeros((len(words), 1))
+    for _, _, held in items:
+        for word, n in held.items():
+            holders[words[word.encode()]] = n
+    weights *= np.log(1 + (all_items.items - holders + 0.5) / (holders + 0.5))
     weights /= np.maximum(weights.sum(axis=0), 1e-9)
     return Index(words, weights, weights.reshape(len(words), -1, BLOCK_ITEMS).max(axis=2),
-                 [i for i, _ in items], [question_and_answer(t) for _, t in items],
+                 [i for i, *_ in items], [question_and_answer(t) for _, t, _ in items],
                  int(lengths.max()))
 
 
@@ -118,22 +134,44 @@ def search(index: Index, text: str, threshold: float, overlap: float) -> Iterato
                 yield index.item_ids[item], float(scores[item - first]), question, answer
 
 
+def with_words(benchmark: DataFrame) -> DataFrame:
+    """``item_id``, ``text``, its distinct ``words`` and their number ``n_words``."""
+    @F.pandas_udf("n_words int, words array<string>")
+    def split(texts: pd.Series) -> pd.DataFrame:
+        found = [text_words(text or "") for text in texts]
+        return pd.DataFrame({"n_words": [len(f) for f in found],
+                             "words": [sorted({w.decode() for w in f}) for f in found]})
+
+    return (benchmark.where("item_id IS NOT NULL")
+            .select(F.col("item_id").cast("long"), "text", split("text").alias("_w"))
+            .select("item_id", "text", "_w.*"))
+
+
+def unsearched_items(benchmark: DataFrame) -> DataFrame:
+    """The items that are too short to be told from chance."""
+    return with_words(benchmark).where(F.col("n_words") < MIN_WORDS).select("item_id", "text")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6,
                overlap: float = 0.6) -> DataFrame:
     """One row per document and leaked item, with the best passage's figures."""
     spark = docs.sparkSession
-    items = benchmark.where(F.col("item_id").isNotNull() & F.lower("text").rlike(r"[0-9a-z\x{80}-\x{10FFFF}]")) \
-        .select(F.col("item_id").cast("long"), "text")
-    shards = -(-items.count() // (SHARD_ITEMS // 2))  # twice the mean as room for uneven shards
+    items = stored(with_words(benchmark).where(F.col("n_words") >= MIN_WORDS).distinct(), "items")
+    known = Statistics(*items.agg(F.count(F.lit(1)), F.avg("n_words")).first())
+    held = items.select("item_id", "text", F.explode("words").alias("word"))
+    counts = held.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    items = stored(held.join(counts, "word").groupBy("item_id", "text").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("held")), "items")
+    shards = -(-known.items // (SHARD_ITEMS // 2))  # twice the mean as room for uneven shards
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL")
     found = spark.createDataFrame([], LEAKS)
     for shard in range(shards):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect()
         if rows:
-            found = found.unionByName(leaks_of(docs, build(sorted(map(tuple, rows))),
-                                               threshold, overlap))
-    return found.groupBy("doc_id", "item_id").agg(
-        *[F.max(c).alias(c) for c in ("score", "question_overlap", "answer_overlap")])
+            index = build(sorted(map(tuple, rows), key=lambda r: r[:2]), known)
+            found = found.unionByName(leaks_of(docs, index, threshold, overlap))
+    best = F.max(F.struct("score", "question_overlap", "answer_overlap")).alias("best")
+    return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 def leaks_of(docs: DataFrame, index: Index, threshold: float, overlap: float) -> DataFrame:

@@ -89,13 +89,14 @@ def joined(segments: Column) -> Column:
 def read_back(formatted: DataFrame, template: dict = TEMPLATE) -> DataFrame:
     """The turns and the trained text again, from the formatted text alone.
 
-    Columns: ``conv_id``, ``formatted``, ``turns`` (an array of ``role`` and
+    Columns: ``conv_id``, ``valid``, ``formatted``, ``turns`` (an array of ``role`` and
     ``text``) and ``trained`` (all text with loss).
     """
     before, between, after = template["turn"]
-    whole = formatted.select("conv_id", joined(F.col("segments")).alias("formatted"),
-                             unescape(joined(F.filter("segments", lambda s: s["loss"])))
-                             .alias("trained"))
+    # Each segment is unescaped by itself, as escapes could also form where two meet.
+    trained = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"]))
+    whole = formatted.select("conv_id", "valid", joined(F.col("segments")).alias("formatted"),
+                             F.array_join(trained, "").alias("trained"))
     # Every turn begins with the same control string, which no text holds.
     parts = F.slice(F.split("formatted", "\\Q" + before + "\\E", -1), 2, 1 << 30)
 
@@ -105,4 +106,4 @@ def read_back(formatted: DataFrame, template: dict = TEMPLATE) -> DataFrame:
         text = F.substring(part, start + 1, F.length(part) - start - len(after))
         return F.struct(unescape_role(role).alias("role"), unescape(text).alias("text"))
 
-    return whole.select("conv_id", "formatted", F.transform(parts, turn).alias("turns"), "trained")
+    return whole.select("conv_id", "valid", "formatted", F.transform(parts, turn).alias("turns"), "trained")

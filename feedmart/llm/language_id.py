@@ -6,11 +6,16 @@ language that needs the fewest, weighted by what pointing into its text costs,
 wins.  The automata are compiled into one table of transitions, where a negative
 entry begins a new phrase, so many texts are parsed side by side.
 
+Every language has its own alphabet: the ``MAX_LETTERS`` most frequent letters of its
+text, one column for the others, and one for letters that its text doesn't hold.  Such
+a letter is a phrase by itself, so a script counts against all languages without it.
+
 The model is fitted on a bounded sample: ``SAMPLE_TEXTS`` texts a language of at
 most ``SAMPLE_CHARS`` characters each.  Prediction reads whole texts, in blocks
 of ``BLOCK`` characters that are parsed on their own.
 
-A text that is null or has no letter gets ``und`` and score 0, and so does every
+Repeated rows are predicted one by one, and columns named ``lang_pred`` or ``score``
+are replaced.  A text that is null or has no letter gets ``und`` and score 0, and so does every
 text if nothing was labelled.
 """
 
@@ -27,17 +32,16 @@ SAMPLE_TEXTS, SAMPLE_CHARS = 60, 500
 BLOCK = 256
 BATCH_CHARS = 4_000_000
 MAX_LETTERS = 100
-NO_LETTER, OTHER_LETTER, PADDING, FIRST_LETTER = range(4)
+NO_LETTER, OTHER_LETTER, FOREIGN, PADDING, FIRST_LETTER = range(5)
+CODE_POINTS = 0x110000
 UNKNOWN = "und"
 
 
 class Model(NamedTuple):
     languages: list[str]
-    letters: np.ndarray  # code point to column
-    steps: np.ndarray    # state times column to the next state, or its complement
-    roots: np.ndarray    # by language
-    bits: np.ndarray     # cost of a phrase by language
-    width: int           # columns of a state
+    letters: list[np.ndarray]  # by language: code point to column
+    steps: list[np.ndarray]    # by language: state times column to the next state, or its complement
+    bits: np.ndarray           # cost of a phrase by language
 
 
 def suffix_automaton(text: np.ndarray) -> list[dict[int, int]]:
@@ -74,53 +78,60 @@ def suffix_automaton(text: np.ndarray) -> list[dict[int, int]]:
 
 
 def code_points(text: str) -> np.ndarray:
-    return np.minimum(np.frombuffer(text.encode("utf-32-le", "replace"), "<u4"), 0xFFFF)
+    return np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
+
+
+def alphabet(text: str) -> np.ndarray:
+    """The column of every code point, for a language with this text."""
+    columns = np.where([chr(c).isalpha() for c in range(CODE_POINTS)], FOREIGN, NO_LETTER)
+    frequent = pd.Series(list(text.lower())).value_counts()
+    for place, letter in enumerate(c for c in frequent.index if c.isalpha()):
+        column = FIRST_LETTER + place if place < MAX_LETTERS else OTHER_LETTER
+        columns[[ord(c) for c in {letter, letter.upper()} if len(c) == 1]] = column
+    return columns.astype(np.uint8)
 
 
 def build(samples: dict[str, list[str]]) -> Model:
     """The model for labelled texts by language."""
     texts = {language: "\n".join(parts) for language, parts in sorted(samples.items())}
-    frequent = pd.Series(list("".join(texts.values()).lower())).value_counts()
-    alphabet = [c for c in frequent.index if c.isalpha()][:MAX_LETTERS]
-    letters = np.array([OTHER_LETTER if chr(c).isalpha() else NO_LETTER for c in range(1 << 16)],
-                       np.uint8)
-    for column, letter in enumerate(alphabet, FIRST_LETTER):
-        letters[[ord(c) for c in {letter, letter.upper()} if len(c) == 1]] = column
-    width = FIRST_LETTER + len(alphabet)
-    tables, roots, size = [], [], 0
+    alphabets, tables = [], []
     for text in texts.values():
-        moves = suffix_automaton(letters[code_points(text)])
-        first = np.full(width, size)
-        first[list(moves[0])] = [size + s for s in moves[0].values()]
+        columns = alphabet(text)
+        moves = suffix_automaton(columns[code_points(text)])
+        width = int(columns.max()) + 1
+        first = np.zeros(width, np.int32)  # a letter unknown here leads back to the root
+        first[list(moves[0])] = list(moves[0].values())
         steps = np.tile(~first, (len(moves), 1))
         for state, transitions in enumerate(moves):
-            steps[state, list(transitions)] = [size + s for s in transitions.values()]
-        steps[:, PADDING] = size + np.arange(len(moves))
+            steps[state, list(transitions)] = list(transitions.values())
+        steps[:, PADDING] = np.arange(len(moves))
+        alphabets.append(columns)
         tables.append(steps)
-        roots.append(size)
-        size += len(moves)
-    return Model(list(texts), letters, np.concatenate(tables).astype(np.int32).ravel()
-                 if tables else np.empty(0, np.int32), np.array(roots, np.int32),
-                 np.log2([len(t) + 1 for t in texts.values()]), width)
+    return Model(list(texts), alphabets, tables,
+                 np.log2([len(t) + 1 for t in texts.values()]))
 
 
 def phrases(model: Model, texts: list[str]) -> np.ndarray:
     """How many phrases each text needs in each language."""
-    columns = [model.letters[code_points(text)] for text in texts]
-    blocks = np.array([-(-len(c) // BLOCK) for c in columns])
-    grid = np.full((blocks.sum(), BLOCK), PADDING, np.uint8)
-    begins = np.cumsum(blocks) - blocks
-    for begin, text in zip(begins, columns):
-        grid.reshape(-1)[begin * BLOCK:begin * BLOCK + len(text)] = text
-    states = np.repeat(model.roots[:, None], len(grid), axis=1)
-    count = np.ones_like(states)
-    for column in np.ascontiguousarray(grid.T):
-        states = model.steps[states * model.width + column]
-        new = states >> 31  # -1 where a phrase begins
-        count -= new
-        states ^= new
+    codes = [code_points(text) for text in texts]
+    blocks = np.array([-(-len(c) // BLOCK) for c in codes])
     owner = np.repeat(np.arange(len(texts)), blocks)
-    return np.stack([np.bincount(owner, c, len(texts)) for c in count], axis=1)
+    begins = np.cumsum(blocks) - blocks
+    counts = []
+    for letters, steps in zip(model.letters, model.steps):
+        grid = np.full((len(owner), BLOCK), PADDING, np.uint8)
+        for begin, text in zip(begins, codes):
+            grid.reshape(-1)[begin * BLOCK:begin * BLOCK + len(text)] = letters[text]
+        flat, width = steps.ravel(), steps.shape[1]
+        states = np.zeros(len(grid), np.int32)
+        count = np.ones_like(states)
+        for column in np.ascontiguousarray(grid.T):
+            states = flat[states * width + column]
+            new = states >> 31  # -1 where a phrase begins
+            count -= new
+            states ^= new
+        counts.append(np.bincount(owner, count, len(texts)))
+    return np.stack(counts, axis=1)
 
 
 def learn(labelled: DataFrame) -> Model:

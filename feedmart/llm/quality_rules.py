@@ -95,6 +95,13 @@ def passes(policy: str) -> Column:
     return F.col("failed").bitwiseAND(F.lit(mask(POLICIES[policy]))) == 0
 
 
+def deciding_rule(policy: str) -> Column:
+    """The rule without which a row of the ledger would pass; null if none or several fail."""
+    bits = F.col("failed").bitwiseAND(F.lit(mask(POLICIES[policy])))
+    return F.when(F.bit_count(bits) == 1,
+                  F.element_at(F.array(*map(F.lit, RULES)), F.log2(bits).cast("int") + 1))
+
+
 def ablations(entries: DataFrame, policy: str) -> DataFrame:
     """What each rule of a policy contributes.
 

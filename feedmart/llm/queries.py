@@ -35,7 +35,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     entries = quality_rules.ledger(table(spark, sf_dir, "documents"))
     return entries.select("doc_id", *quality_rules.MEASURES[:5],
                           (~quality_rules.passes("base")).alias("base_failed"),
-                          quality_rules.passes("v1").alias("kept"), "failed")
+                          quality_rules.passes("v1").alias("kept"), "failed",
+                          quality_rules.deciding_rule("v1").alias("deciding_rule"))
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
                        F.sha2(turns, 256).alias("turns_sha256"),
                        F.length("trained").cast("long").alias("loss_chars"),
                        F.sha2("trained", 256).alias("loss_sha256"),
-                       F.length("formatted").cast("long").alias("formatted_chars"))
+                       F.length("formatted").cast("long").alias("formatted_chars"), "valid")
 
 
 def token_counts_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

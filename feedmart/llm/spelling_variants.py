@@ -38,12 +38,12 @@ RATIO = 5
 # Runs of A-Z, a-z and U+00C0 to U+00FF in UTF-8, where A-Z is already in lower case.
 find_words = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf]){%d,}" % MIN_LETTERS).findall
 # Distinct words that a task counts before it passes them on.
-HELD_WORDS = 500_000
+HELD_WORDS = 200_000
 
 WORDS_PER_BLOCK, BITS = 4, 5
 MAX_BLOCKS = 1 << 22
 SLICE_BLOCKS = 1 << 16
-PROBES = 2_000_000
+PROBES = 500_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))

@@ -12,19 +12,28 @@ from pyspark.sql import functions as F
 from feedmart.llm import benchmark_leaks, language_id, line_dedup, near_duplicates, packing, queries
 
 
+def set_aside(docs: DataFrame, *needed: str) -> DataFrame:
+    """The needed columns, and all but the text in one that no operator overwrites."""
+    return docs.select(*needed, F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"))
+
+
+def restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[c if c == "text" else F.col(f"_row.`{c}`") for c in columns])
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language."""
-    return (queries.predicted_languages(docs).where(F.col("lang_pred") != language_id.UNKNOWN)
-            .select(*docs.columns))
+    found = queries.predicted_languages(set_aside(docs, "doc_id", "text", "lang"))
+    return restored(found.where(F.col("lang_pred") != language_id.UNKNOWN), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that several documents share; a document that loses all of them goes."""
-    kept = line_dedup.kept_text(docs, line_dedup.keep_bitmaps(docs))
-    kept = kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    kept = line_dedup.kept_text(set_aside(docs, "doc_id", "text"), line_dedup.keep_bitmaps(docs))
+    kept = restored(kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")), docs.columns)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast("long"))
-    return kept.select(*docs.columns)
+    return kept
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
