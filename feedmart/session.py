@@ -22,6 +22,8 @@ SCALE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows can hold whole documents or feed bodies, so batches for Python stay small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
 
