@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 SAMPLE_TEXTS, SAMPLE_CHARS = 60, 500
 BLOCK = 256
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 MAX_LETTERS = 100
 NO_LETTER, OTHER_LETTER, FOREIGN, PADDING, FIRST_LETTER = range(5)
 CODE_POINTS = 0x110000

@@ -44,6 +44,8 @@ SLOT_BLOCKS = 16
 SLICE_ROWS = 100_000
 # Shingles in more groups are combined in twos.
 FREQUENT_GROUPS = 100
+# Pairs of ids that are sent to all tasks; more of them are shuffled.
+BROADCAST_PAIRS = 1_000_000
 # Bits of the filter that picks the texts to fetch.
 FETCH_BITS = 1 << 23
 FETCH_SLOT = f"CAST(pmod(xxhash64(doc_id), {FETCH_BITS}) AS INT)"
@@ -108,7 +110,7 @@ def index(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()  # copies within a task are indexed once
         for batch in batches:
-            parts = []
+            shingles, slices, owners, sizes = [], [], [], []
             for text in batch["text"]:
                 found = shingle_hashes(text)
                 owner = digest(found)
@@ -117,13 +119,17 @@ def index(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 seen.add(owner)
                 often = shared.value[found % np.uint64(SLOTS)]
                 first = np.lexsort((found, often))[:prefix_size(len(found))]
-                slices = often[first] // SLICE_ROWS
-                parts.append(pd.DataFrame({
-                    "shingle": found[first].view(np.int64), "set": owner, "n": len(found),
-                    "place": np.arange(len(first)),
-                    "slice": np.where(slices > 0, 1 + owner % (1 + slices), 0)}))
-            if parts:
-                yield pd.concat(parts)
+                parts = often[first] // SLICE_ROWS
+                shingles.append(found[first].view(np.int64))
+                slices.append(np.where(parts > 0, 1 + owner % (1 + parts), 0))
+                owners.append(owner)
+                sizes.append(len(found))
+            if owners:
+                rows = [len(part) for part in shingles]
+                yield pd.DataFrame({
+                    "shingle": np.concatenate(shingles), "slice": np.concatenate(slices),
+                    "set": np.repeat(owners, rows), "n": np.repeat(sizes, rows),
+                    "place": np.concatenate([np.arange(n) for n in rows])})
 
     return docs.select("text").mapInPandas(read, "shingle long, slice long, set long, n long, place long")
 
@@ -155,12 +161,12 @@ def shared_shingles(postings: DataFrame) -> DataFrame:
 
 
 def texts_of(sets: DataFrame, docs: DataFrame, documents: DataFrame) -> DataFrame:
-    """``set`` and ``text`` for some classes, each from its first document.
+    """``set`` and ``text`` for some classes, each from one document.
 
     A filter of fixed size leaves out most other documents before texts are shuffled.
+    The few that it lets through add classes that nobody asked for.
     """
-    owners = stored(documents.join(sets, "set").groupBy("set")
-                    .agg(F.min("doc_id").alias("doc_id")), "owners")
+    owners = documents.join(sets, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     slot = F.expr(FETCH_SLOT)
     wanted = np.zeros(FETCH_BITS // 64, np.int64)
     for row in (owners.groupBy(F.floor(slot / 64).alias("word"))
@@ -172,13 +178,11 @@ def texts_of(sets: DataFrame, docs: DataFrame, documents: DataFrame) -> DataFram
         for batch in batches:
             at = batch["slot"].to_numpy()
             rows = batch[(shared.value[at // 64] >> (at % 64) & 1).astype(bool)]
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "text": rows["text"],
-                                "set": [digest(shingle_hashes(t)) for t in rows["text"]]})
+            yield pd.DataFrame({"set": [digest(shingle_hashes(t)) for t in rows["text"]],
+                                "text": rows["text"].to_numpy()})
 
-    found = docs.select("doc_id", "text", slot.alias("slot")).mapInPandas(
-        pick, "doc_id long, text binary, set long")
-    return stored(found.join(owners, ["doc_id", "set"]).dropDuplicates(["set"])
-                  .select("set", "text"), "texts")
+    found = docs.select("text", slot.alias("slot")).mapInPandas(pick, "set long, text binary")
+    return stored(found.dropDuplicates(["set"]), "texts")
 
 
 def similar(pairs: DataFrame, docs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -198,7 +202,9 @@ def similar(pairs: DataFrame, docs: DataFrame, documents: DataFrame) -> DataFram
                      docs, documents)
     left = texts.select(F.col("set").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("set").alias("b"), F.col("text").alias("right"))
-    return pairs.join(right, "b").join(left, "a").where(enough("left", "right")).select("a", "b")
+    if pairs.count() <= BROADCAST_PAIRS:
+        pairs = F.broadcast(pairs)
+    return right.join(pairs, "b").join(left, "a").where(enough("left", "right")).select("a", "b")
 
 
 def may_reach(x: str, y: str) -> Column:
