@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators import checks as chk
-from feedmart.operators import feeds, load
+from feedmart.operators import feeds, load, stories
 from feedmart.operators.ids import dense_ids
 from feedmart.session import configure, shared_dir
 from feedmart.sources.tables import FeedTables, empty_table, load_tables
@@ -77,6 +77,11 @@ def parse_feed_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.feed_entries(t.feed_snapshots, t.feed_files)
 
 
+def story_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return stories.story_revisions(feeds.feed_entries(t.feed_snapshots, t.feed_files), t.feed_files)
+
+
 def parse_pub_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return feeds.distinct_pub_dates(feeds.feed_entries(t.feed_snapshots, t.feed_files))

@@ -113,6 +113,13 @@ class TableStore:
         self._commit(table, "append", path, key)
         return True
 
+    def append_together(self, frames: dict[str, DataFrame], key: str) -> None:
+        """Append to several tables under one new key, and publish all at once."""
+        paths = {table: f"{self.root}/{table}/a-{key}" for table in frames}
+        for table, df in frames.items():
+            df.write.mode("overwrite").parquet(paths[table])
+        self._commit_many([(table, "append", path, key) for table, path in paths.items()])
+
 
 def open_store(spark: SparkSession, root: str, tables_dir: str | None = None,
                tables: list[str] | None = None) -> TableStore:

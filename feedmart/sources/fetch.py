@@ -26,12 +26,12 @@ def http_get(url: str, timeout: float) -> bytes:
         return response.read()
 
 
-def _fetcher(get: Callable[[str, float], bytes], timeout: float):
+def _fetcher(get: Callable[[str, float], bytes], timeout: float, at: dt.datetime | None):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for source, url in zip(batch["source"], batch["url"]):
-                now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+                now = at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
                 try:
                     body, error = get(url, timeout), None
                 except Exception as exc:
@@ -42,12 +42,15 @@ def _fetcher(get: Callable[[str, float], bytes], timeout: float):
 
 
 def fetch_sources(feed_sources: DataFrame, get: Callable[[str, float], bytes] = http_get,
-                  timeout: float = 30.0) -> DataFrame:
-    """``source, url, request_ts, body, error`` for every named source, fetched once."""
+                  timeout: float = 30.0, at: dt.datetime | None = None) -> DataFrame:
+    """``source, url, request_ts, body, error`` for every named source, fetched once.
+
+    The request time is the clock's unless the run is dated ``at`` an instant.
+    """
     named = feed_sources.filter(F.length("source") > 0).select("source", "url")
     count = registered_sources(feed_sources).count()
     parts = max(1, -(-count // SOURCES_PER_TASK))
-    return named.repartition(parts, "source").mapInPandas(_fetcher(get, timeout), FETCH_SCHEMA)
+    return named.repartition(parts, "source").mapInPandas(_fetcher(get, timeout, at), FETCH_SCHEMA)
 
 
 def snapshot_name(request_ts, source) -> F.Column:
