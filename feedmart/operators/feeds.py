@@ -18,19 +18,23 @@ from feedmart.functions.text import decode_utf8, is_valid_utf8
 
 ATOM_NS = "http://www.w3.org/2005/Atom"
 
-FEED_SCHEMA = (
-    "_xmlns STRING, "
-    "channel STRUCT<item: ARRAY<STRUCT<title: STRING, link: STRING, description: STRING, "
-    "pubDate: STRING, category: ARRAY<STRUCT<_VALUE: STRING, _domain: STRING>>>>>, "
-    "entry ARRAY<STRUCT<title: STRING, summary: STRING, published: STRING, "
-    "link: ARRAY<STRUCT<_href: STRING, _rel: STRING>>, category: ARRAY<STRUCT<_term: STRING>>>>, "
-    "_corrupt_record STRING"
-)
+ITEM = ("STRUCT<title: STRING, link: STRING, description: STRING, pubDate: STRING, "
+        "category: ARRAY<STRUCT<_VALUE: STRING, _domain: STRING>>>")
+ENTRY = ("STRUCT<title: STRING, summary: STRING, published: STRING, "
+         "link: ARRAY<STRUCT<_href: STRING, _rel: STRING>>, category: ARRAY<STRUCT<_term: STRING>>>")
+# Whatever stands at the top of a document: a well-formed one has a single element there.
+TOP_SCHEMA = (f"rss ARRAY<STRUCT<channel: STRUCT<item: ARRAY<{ITEM}>>>>, "
+              f"feed ARRAY<STRUCT<_xmlns: STRING, entry: ARRAY<{ENTRY}>>>, "
+              "xs_any ARRAY<STRING>, _corrupt_record STRING")
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
-# Prolog (declaration, comments, processing instructions, doctype), then the root tag.
-ROOT_TAG = (r"^\s*(?:<\?[^>]*\?>\s*|<!--(?s:.*?)-->\s*|<!DOCTYPE[^>\[]*(?:\[(?s:.*?)\]\s*)?>\s*)*"
-            r"<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)")
+# Declaration, comments, processing instructions and document type.  Possessive repeats
+# take any number of them without recursion.
+PROLOG = (r"^\s*+(?:<\?(?s:.*?)\?>\s*+|<!--(?s:.*?)-->\s*+"
+          r"|<!DOCTYPE[^>\[]*+(?:\[(?s:.*?)\]\s*+)?+>\s*+)*+")
+ROOT_TAG = PROLOG + r"<(?:([A-Za-z_][\w.\-]*):)?([A-Za-z_][\w.\-]*)[^<>]*"
+# A tag ends the document; only white space, comments and instructions may follow.
+LAST_TAG = r"<[^<>!?]*>(?:\s++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*+$"
 HTML_START = r"^(?i)\s*<(!DOCTYPE\s+html|html)"
 FORMATS = ["empty", "blank", "rss", "atom", "html", "broken", "other"]
 
@@ -46,34 +50,43 @@ def decoded_snapshots(snapshots: DataFrame) -> DataFrame:
     ).withColumn("char_length", F.char_length("text").cast("long"))
 
 
-def _ends_with_root(text: Column, root: str) -> Column:
-    """The document ends with its root element, which may be an empty tag.
-
-    Only white space, comments and processing instructions may follow.
-    """
-    return text.rlike(r"(?:</(?:[A-Za-z_][\w.\-]*:)?" + root + r"\s*|/)>"
-                      r"(?:\s++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*+$")
+def _without_prefix(text: Column, prefix: Column) -> Column:
+    """The elements of one namespace under their plain names."""
+    return F.when(prefix != "", F.regexp_replace(text, F.concat(F.lit("(</?)"), prefix, F.lit(":")),
+                                                 F.lit("$1"))).otherwise(text)
 
 
 def classify(decoded: DataFrame) -> DataFrame:
-    """Add ``parsed`` (the feed struct) and ``format`` to decoded snapshots."""
-    parsed = F.from_xml(F.col("text"), FEED_SCHEMA, XML_OPTIONS)
-    root = F.regexp_extract(F.col("text"), ROOT_TAG, 1)
-    out = decoded.withColumn("parsed", parsed).withColumn("_root", root)
-    well_formed = F.col("parsed._corrupt_record").isNull()
-    is_rss = (well_formed & (F.col("_root") == "rss") & F.col("parsed.channel").isNotNull()
-              & _ends_with_root(F.col("text"), "rss"))
-    is_atom = (well_formed & (F.col("_root") == "feed")
-               & (F.col("parsed._xmlns") == ATOM_NS) & _ends_with_root(F.col("text"), "feed"))
-    is_html = F.col("text").rlike(HTML_START) | (F.lower(F.col("_root")) == "html")
+    """Add ``parsed`` (channel and entries) and ``format`` to decoded snapshots.
+
+    The document is parsed inside one more element, so that anything beside its root
+    shows up there.
+    """
+    text = F.col("text")
+    prefix, root = (F.regexp_extract(text, ROOT_TAG, i) for i in (1, 2))
+    tag = F.regexp_replace(F.regexp_replace(F.regexp_extract(text, ROOT_TAG, 0), r"\s*=\s*", "="),
+                           "'", '"')
+    prefixed_atom = ((prefix != "") & (root == "feed")
+                     & F.contains(tag, F.concat(F.lit("xmlns:"), prefix, F.lit(f'="{ATOM_NS}"'))))
+    plain = _without_prefix(text, F.when(prefixed_atom, prefix).otherwise(F.lit("")))
+    wrapped = F.concat(F.regexp_replace(plain, PROLOG + "(?=<)", "$0<all>"), F.lit("</all>"))
+    out = (decoded.withColumn("_root", root).withColumn("_prefixed_atom", prefixed_atom)
+           .withColumn("_top", F.from_xml(wrapped, TOP_SCHEMA, XML_OPTIONS)))
+    roots = sum((F.coalesce(F.size(f"_top.{name}"), F.lit(0)) for name in ("feed", "xs_any")),
+                F.coalesce(F.size("_top.rss"), F.lit(0)))
+    well_formed = F.col("_top._corrupt_record").isNull() & (roots == 1) & text.rlike(LAST_TAG)
+    rss, feed = F.get("_top.rss", 0), F.get("_top.feed", 0)
+    is_html = text.rlike(HTML_START) | (F.lower("_root") == "html")
     fmt = (F.when(F.col("byte_length") == 0, F.lit("empty"))
-           .when(F.col("text").rlike(r"^\s+$"), F.lit("blank"))
-           .when(is_rss, F.lit("rss"))
-           .when(is_atom, F.lit("atom"))
+           .when(text.rlike(r"^\s+$"), F.lit("blank"))
+           .when(well_formed & rss["channel"].isNotNull(), F.lit("rss"))
+           .when(well_formed & feed.isNotNull()
+                 & (F.col("_prefixed_atom") | (feed["_xmlns"] == ATOM_NS)), F.lit("atom"))
            .when(is_html, F.lit("html"))
-           .when(~well_formed | (F.col("_root") == ""), F.lit("broken"))
+           .when(~well_formed, F.lit("broken"))
            .otherwise(F.lit("other")))
-    return out.withColumn("format", fmt)
+    parsed = F.struct(rss["channel"].alias("channel"), feed["entry"].alias("entry"))
+    return out.withColumn("format", fmt).withColumn("parsed", parsed).drop("_top", "_prefixed_atom")
 
 
 def entry_count() -> Column:

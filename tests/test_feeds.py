@@ -75,12 +75,9 @@ def test_format_classes(spark):
 
 
 def test_much_white_space_after_the_root_is_read(spark):
-    from pyspark.sql import functions as F
-
-    from feedmart.operators.feeds import _ends_with_root
-
-    text = F.concat(F.lit("<rss></rss>"), F.repeat(F.lit("\n"), F.lit(50_000)))
-    assert spark.range(1).select(_ends_with_root(text, "rss").alias("ok")).collect()[0]["ok"]
+    feed = b"<rss><channel><item/></channel></rss>"
+    bodies = {"blank": feed + b" " * 200_000, "text": feed + b" " * 200_000 + b"x"}
+    assert formats_of(spark, bodies) == {"blank": ("rss", 1), "text": ("broken", 0)}
 
 
 def test_documents_with_unusual_ends_and_doctypes(spark):
@@ -95,3 +92,40 @@ def test_documents_with_unusual_ends_and_doctypes(spark):
                                SCHEMAS["feed_snapshots"])
     got = {r.file_name: (r.format, r.entry_count) for r in detect_feed_format(df).collect()}
     assert got == {name: expected for name, (_, expected) in bodies.items()}
+
+
+def formats_of(spark, bodies):
+    rows = [(name, ts("2025-06-01 00:00:00"), body) for name, body in bodies.items()]
+    found = detect_feed_format(spark.createDataFrame(rows, SCHEMAS["feed_snapshots"])).collect()
+    return {r["file_name"]: (r["format"], r["entry_count"]) for r in found}
+
+
+def test_only_one_root_and_nothing_beside_it(spark):
+    feed = b"<rss><channel><item/><item/></channel></rss>"
+    atom = b'<a:feed xmlns:a = \'http://www.w3.org/2005/Atom\'><a:entry/></a:feed>'
+    bodies = {
+        "one": (feed, ("rss", 2)),
+        "two roots": (feed + feed, ("broken", 0)),
+        "empty tag after": (feed + b"<br/>", ("broken", 0)),
+        "text after": (feed + b" junk", ("broken", 0)),
+        "junk that looks like a tag": (feed + b"junk/>", ("broken", 0)),
+        "open tag after": (feed + b"<br>", ("broken", 0)),
+        "comment after": (feed + b"<!-- x --> \n", ("rss", 2)),
+        "other twice": (b"<x/><x/>", ("broken", 0)),
+        "other": (b"<x><rss><channel/></rss></x>", ("other", 0)),
+        "empty root": (b"<rss/>", ("other", 0)),
+        "prefixed": (atom, ("atom", 1)),
+        "prefixed elsewhere": (atom.replace(b"2005", b"2004"), ("other", 0)),
+        "page after a feed": (feed + b"<html></html>", ("broken", 0)),
+        "text only": (b"Service unavailable", ("broken", 0)),
+        "close tag in text": (b"<rss><channel><item><title><![CDATA[</rss>]]></title></item></channel></rss>",
+                              ("rss", 1)),
+    }
+    assert formats_of(spark, {k: v[0] for k, v in bodies.items()}) == {k: v[1] for k, v in bodies.items()}
+
+
+def test_many_comments_before_the_root(spark):
+    feed = b"<rss><channel><item/></channel></rss>"
+    bodies = {"before": b"<!-- a -->\n" * 50_000 + feed, "after": feed + b"\n<!-- a -->" * 50_000,
+              "instructions": b"<?a b?>" * 50_000 + feed}
+    assert formats_of(spark, bodies) == dict.fromkeys(bodies, ("rss", 1))
