@@ -9,8 +9,8 @@ row per length whatever the size of the corpus:
 * smaller pieces, longest first, go into the tightest remaining gap.
 
 The plan says how many pieces of a length go where.  Each piece then finds its
-place from its rank among the pieces of its length, so no task has to see more
-than a slice of one length.
+place from its rank among the pieces of its length: those of earlier tasks and those
+before it in its own.  So pieces need no sorting, and only counts are shuffled.
 
 A null text counts as empty and still yields the end token.  Repeated rows are
 packed one by one.
@@ -21,6 +21,8 @@ from __future__ import annotations
 import functools
 import json
 import re
+import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -41,7 +43,8 @@ find_other = re.compile("[^\x01-\x1b\x20-\u012f\u0131-\u017f\u2010-\u2027]").sea
 find_pieces = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]"
                          f"|[^\\s{LETTERS}{DIGITS}]+").findall
 WORD_END = "</w>"
-SLICE_ROWS = 200_000
+# Counts by task and length that are sent to all tasks; with more, pieces are shuffled.
+BROADCAST_COUNTS = 500_000
 
 
 class WordEncoder:
@@ -86,22 +89,33 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int,
     """The token ids of every text and an end token, cut into pieces.
 
     Columns: ``doc_id``, ``piece`` (from 0), ``start`` (ids before it),
-    ``length`` and ``ids`` (unsigned 32-bit little-endian numbers).
+    ``length``, ``ids`` (unsigned 32-bit little-endian numbers), and ``part`` and ``nth``:
+    the task that cut the piece, and how many of its length came before it there.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         vocabulary = f.read()
 
-    @F.pandas_udf("array<binary>")
-    def cut(texts: pd.Series) -> pd.Series:
-        found = (np.array([*encoder(vocabulary).ids(text), end_id], "<u4")
-                 for text in texts.fillna(""))
-        return pd.Series([[ids[i:i + capacity].tobytes() for i in range(0, len(ids), capacity)]
-                          for ids in found])
+    # Pieces are numbered by length within their task, which later gives each its place.
+    @F.pandas_udf("part string, pieces array<struct<ids: binary, nth: long>>")
+    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        part, seen = uuid.uuid4().hex, np.zeros(capacity + 1, np.int64)
+        for texts in batches:
+            found = []
+            for text in texts.fillna(""):
+                ids = np.array([*encoder(vocabulary).ids(text), end_id], "<u4")
+                found.append([])
+                for i in range(0, len(ids), capacity):
+                    piece = ids[i:i + capacity]
+                    found[-1].append({"ids": piece.tobytes(), "nth": int(seen[len(piece)])})
+                    seen[len(piece)] += 1
+            yield pd.DataFrame({"part": part, "pieces": found})
 
     piece = F.col("piece")
-    return (docs.select("doc_id", F.posexplode(cut("text")).alias("piece", "ids"))
+    return (docs.select("doc_id", cut("text").alias("cut"))
+            .select("doc_id", "cut.part", F.posexplode("cut.pieces").alias("piece", "p"))
             .select("doc_id", piece, (piece.cast("long") * capacity).alias("start"),
-                    (F.octet_length("ids") / 4).cast("long").alias("length"), "ids"))
+                    (F.octet_length("p.ids") / 4).cast("long").alias("length"), "p.ids",
+                    "part", "p.nth"))
 
 
 class Plan:
@@ -178,18 +192,16 @@ class Plan:
 def assign_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of at most ``capacity`` tokens.
 
-    The pieces need ``doc_id``, ``piece`` and ``length``; other columns are kept.
+    The pieces need ``length``, ``part`` and ``nth``; other columns are kept.
     """
     folder = run_dir(pieces.sparkSession, "pieces")
     pieces.write.parquet(folder)
     pieces = pieces.sparkSession.read.parquet(folder)
-    # Slices of a length keep a frequent one from landing in a single task.
-    slices = 1 + pieces.count() // SLICE_ROWS
-    pieces = pieces.withColumn("_slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slices)))
-    before = Window.partitionBy("length").orderBy("_slice").rowsBetween(
-        Window.unboundedPreceding, -1)
-    counts = (pieces.groupBy("length", "_slice").agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("_n"))
+              .select("length", "part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    if counts.count() <= BROADCAST_COUNTS:
+        counts = F.broadcast(counts)
     histogram = {r["length"]: r["n"] for r in  # a row per length, so at most ``capacity``
                  pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     plan = pd.DataFrame(Plan(histogram, capacity).rows, columns=Plan.COLUMNS, dtype="int64")
@@ -208,8 +220,6 @@ def assign_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
         return pd.DataFrame({"sequence_id": run["first_sequence"] + nth // run["each"],
                              "offset": run["offset"] + nth % run["each"] * run["length"]})
 
-    rank = F.row_number().over(Window.partitionBy("length", "_slice").orderBy("doc_id", "piece"))
-    return (pieces.withColumn("_rank", rank)
-            .join(counts.drop("_n"), ["length", "_slice"])
-            .withColumn("_place", place("length", F.col("_before") + F.col("_rank") - 1))
-            .select(*[c for c in pieces.columns if c != "_slice"], "_place.*"))
+    return (pieces.join(counts, ["length", "part"])
+            .withColumn("_place", place("length", F.col("_before") + F.col("nth")))
+            .select(*[c for c in pieces.columns if c not in ("part", "nth")], "_place.*"))

@@ -62,7 +62,8 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens, one row per piece."""
     pieces = token_pieces(table(spark, sf_dir, "documents"))
     return packing.assign_sequences(
-        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
+        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                      "part", "nth"),
         SEQUENCE_TOKENS)
 
 
