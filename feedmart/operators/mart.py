@@ -165,15 +165,22 @@ def source_pivot(pair_counts: DataFrame, news_categories: DataFrame,
 def category_mart(spark: SparkSession, category_news: DataFrame, news_categories: DataFrame,
                   sources: list[Source], as_of: str | dt.datetime,
                   with_source_columns: bool = True) -> DataFrame:
+    """The mart over mapped news: ``news`` is scanned exactly once per refresh."""
+    return mart_of_grain(spark, daily_grain(category_news, as_of), news_categories, sources,
+                         with_source_columns)
+
+
+def mart_of_grain(spark: SparkSession, grain: DataFrame, news_categories: DataFrame,
+                  sources: list[Source], with_source_columns: bool = True) -> DataFrame:
     """One row per canonical category: the mart.
 
     ``mart_id`` is the rank by ``category_id``; the stable key is
     ``category_id``.  A category without news gets zeros and a NULL peak day.
     The daily grain feeds every figure, so it is checkpointed once to the
-    shared checkpoint folder: ``news`` is scanned exactly once per refresh.
+    shared checkpoint folder.
     """
     shared_dir(spark)
-    grain = daily_grain(category_news, as_of).checkpoint(eager=True)
+    grain = grain.checkpoint(eager=True)
     pairs = category_source_counts(spark, grain, news_categories, sources)
     totals = category_totals(grain, news_categories)
     means = category_daily_mean(source_daily_mean(pairs), len(sources))

@@ -133,7 +133,12 @@ def run_refresh_mart(store: TableStore, as_of: str) -> DataFrame:
     t = store_tables(store)
     sources = source_list(t.feed_sources)
     cn = cat.category_news(t.news, t.category_map, t.news_categories, t.feed_sources)
-    wide = mart.category_mart(store.spark, cn, t.news_categories, sources, as_of)
+    return publish_mart(store, mart.category_mart(store.spark, cn, t.news_categories, sources,
+                                                  as_of))
+
+
+def publish_mart(store: TableStore, wide: DataFrame) -> DataFrame:
+    """Write ``wide`` as the mart's next version, with the columns of earlier ones."""
     previous = store.current_version_path("category_mart")
     if previous is not None:
         old = store.spark.read.parquet(previous)

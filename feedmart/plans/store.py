@@ -66,16 +66,17 @@ class TableStore:
     def has(self, table: str) -> bool:
         return bool(self.entries(table))
 
-    def paths(self, table: str) -> list[str]:
-        """Folders making up the table's current content."""
-        current: list[str] = []
+    def current(self, table: str) -> list:
+        """Log rows of the table's latest version and of the segments appended after it."""
+        current: list = []
         for r in self.entries(table):
-            if r.kind == "version":
-                current = [r.path]
-            else:
-                current.append(r.path)
+            current = [r] if r.kind == "version" else [*current, r]
         return current
 
+    def paths(self, table: str) -> list[str]:
+        """Folders making up the table's current content."""
+        return [r.path for r in self.current(table)]
+
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         paths = self.paths(table)
         if not paths:
@@ -93,11 +94,11 @@ class TableStore:
         if todo:
             self._commit_many(todo)
 
-    def write_version(self, table: str, df: DataFrame) -> str:
-        """Write ``df`` as the table's new full version and publish it."""
+    def write_version(self, table: str, df: DataFrame, key: str | None = None) -> str:
+        """Write ``df`` as the table's new full version and publish it, with a note in ``key``."""
         path = f"{self.root}/{table}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        self._commit(table, "version", path, None)
+        self._commit(table, "version", path, key)
         return path
 
     def append(self, table: str, df: DataFrame, key: str) -> bool:
