@@ -1,50 +1,60 @@
-"""The mart kept current from stored counts, so that a change costs what it changes.
+"""Figures kept current from stored summaries, so that a change costs what it changes.
 
-``news_counts`` follows the news table: its version carries the path of the news version
-that it counts, and each of its segments the key of the news segment that it counts.
-Catching up therefore reads only segments without counts, counts none of them twice, and
-goes on where a stopped run left off.  Only when news was replaced by a job that keeps no
-counts is all news counted again.
+A summary table, such as ``news_counts``, follows the news table: its version carries the
+path of the news version that it sums up, and each of its segments the key of the news
+segment that it sums up.  Catching up therefore reads only segments without a summary,
+counts none of them twice, and goes on where a stopped run left off.  Only when news was
+replaced by a job that keeps no summary is all news read again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.operators.health import surviving_news
 from feedmart.operators.mart import mart_of_grain
 from feedmart.operators.news_counts import COUNTS_SCHEMA, count_news, grain_of_counts
 from feedmart.operators.registry import source_list
+from feedmart.operators.story_sketches import SKETCH_SCHEMA, distinct_stories, sketch_stories
 from feedmart.plans.daily import publish_mart, run_cascade_delete_files
-from feedmart.plans.store import TableStore
+from feedmart.plans.store import TableStore, open_store
+from feedmart.session import configure, run_dir
 from feedmart.sources.tables import SCHEMAS, empty_table
 
-COUNTS = "news_counts"
+COUNTS, SKETCHES = "news_counts", "story_sketches"
+FIRST_DAY, LAST_DAY = "2025-01-01", "2025-05-31"
 
 
 def stored_counts(store: TableStore) -> DataFrame:
     return store.read(COUNTS, store.spark.createDataFrame([], COUNTS_SCHEMA).schema)
 
 
-def catch_up(store: TableStore) -> list[str]:
-    """Count the news that has no counts yet; return the folders that were read for it."""
-    news, counts = store.current("news"), store.current(COUNTS)
+def dimensions(store: TableStore) -> dict[str, DataFrame]:
+    return {name: store.read(name, SCHEMAS[name])
+            for name in ("category_map", "news_categories", "feed_sources")}
+
+
+def catch_up(store: TableStore, table: str = COUNTS,
+             summarise: Callable[[DataFrame], DataFrame] = count_news) -> list[str]:
+    """Sum up the news that ``table`` lacks; return the folders that were read for it."""
+    news, present = store.current("news"), store.current(table)
     base = next((r.path for r in news if r.kind == "version"), "")
     todo = [r for r in news if r.kind == "append"]
     read = []
-    if not counts or counts[0].key != base:
+    if not present or present[0].key != base:
         whole = (store.spark.read.schema(SCHEMAS["news"]).parquet(base) if base
                  else empty_table(store.spark, "news"))
-        store.write_version(COUNTS, count_news(whole), base)
+        store.write_version(table, summarise(whole), base)
         read.append(base)
     else:
-        counted = {r.key for r in counts[1:]}
-        todo = [r for r in todo if r.key not in counted]
+        known = {r.key for r in present[1:]}
+        todo = [r for r in todo if r.key not in known]
     for segment in todo:
         rows = store.spark.read.schema(SCHEMAS["news"]).parquet(segment.path)
-        store.append(COUNTS, count_news(rows), segment.key)
+        store.append(table, summarise(rows), segment.key)
         read.append(segment.path)
     return read
 
@@ -55,8 +65,7 @@ def run_update_mart(store: TableStore, as_of: str | dt.datetime) -> DataFrame:
     New, changed and removed mappings, categories and sources count from here on for all news.
     """
     catch_up(store)
-    dims = {name: store.read(name, SCHEMAS[name])
-            for name in ("category_map", "news_categories", "feed_sources")}
+    dims = dimensions(store)
     grain = grain_of_counts(stored_counts(store), as_of=as_of, **dims)
     return publish_mart(store, mart_of_grain(store.spark, grain, dims["news_categories"],
                                              source_list(dims["feed_sources"])))
@@ -72,3 +81,18 @@ def run_delete_files(store: TableStore, cutoff: str) -> None:
     left = surviving_news(stored_counts(store), files, cutoff)
     run_cascade_delete_files(store, cutoff)
     store.write_version(COUNTS, left, store.current_version_path("news"))
+
+
+def run_distinct_stories(store: TableStore, first: str, last: str) -> DataFrame:
+    """Different stories per category for the periods that end on each day, from stored sketches."""
+    catch_up(store, SKETCHES, sketch_stories)
+    sketches = store.read(SKETCHES, store.spark.createDataFrame([], SKETCH_SCHEMA).schema)
+    return distinct_stories(sketches, first=dt.date.fromisoformat(first),
+                            last=dt.date.fromisoformat(last), **dimensions(store))
+
+
+def distinct_stories_by_period(spark: SparkSession, tables_dir: str,
+                               store_root: str | None = None) -> DataFrame:
+    configure(spark)
+    store = open_store(spark, store_root or run_dir(spark, "story-sketches"), tables_dir)
+    return run_distinct_stories(store, FIRST_DAY, LAST_DAY)

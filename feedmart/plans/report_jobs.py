@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.operators import categories as cat
 from feedmart.operators import checks as chk
-from feedmart.operators import feeds, health, registry, trends
+from feedmart.operators import feeds, health, registry, rhythm, trends
 from feedmart.plans.load_jobs import _tables, load_run
 from feedmart.session import configure
 from feedmart.sources.tables import table_path
@@ -15,6 +15,7 @@ STALE_AS_OF = "2025-06-01 00:00:00"
 TRENDS_AS_OF = "2025-06-01 00:00:00"
 BLOCKED_AS_OF = "2025-06-15 00:00:00"
 RECENT_START, RECENT_END = "2025-06-01 00:00:00", "2025-06-15 00:00:00"
+SESSION_GAP = 2 * 3600
 GAP_FIRST_DAY, GAP_LAST_DAY = "2025-06-01", "2025-06-14"
 
 
@@ -93,6 +94,11 @@ def approx_distinct_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.approx_distinct_stories(mapped)
 
 
+def publication_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return rhythm.publication_sessions(t.news, t.feed_sources, SESSION_GAP)
+
+
 def manifest_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return chk.manifest_reconcile(t.feed_files, t.feed_snapshots)
