@@ -44,7 +44,7 @@ SLOT_BLOCKS = 16
 SLICE_ROWS = 100_000
 # Shingles in more groups are combined in twos.
 FREQUENT_GROUPS = 100
-# Pairs of ids that are sent to all tasks; more of them are shuffled.
+# Rows of two ids that are sent to all tasks; where there are more, both sides are shuffled.
 BROADCAST_PAIRS = 1_000_000
 # Bits of the filter that picks the texts to fetch.
 FETCH_BITS = 1 << 23
@@ -160,13 +160,18 @@ def shared_shingles(postings: DataFrame) -> DataFrame:
                                "marked boolean").select("shingle", "set", "n", "place"))
 
 
+def sent_if_few(pairs: DataFrame) -> DataFrame:
+    """``pairs`` marked for a broadcast join, if they are counted and few enough."""
+    return F.broadcast(pairs) if pairs.count() <= BROADCAST_PAIRS else pairs
+
+
 def texts_of(sets: DataFrame, docs: DataFrame, documents: DataFrame) -> DataFrame:
-    """``set`` and ``text`` for some classes, each from one document.
+    """``set`` and ``text`` for some classes, each from the document with the smallest id.
 
-    A filter of fixed size leaves out most other documents before texts are shuffled.
-    The few that it lets through add classes that nobody asked for.
+    A filter of fixed size leaves out most other documents before their sets are built.
     """
-    owners = documents.join(sets, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+    owners = stored(documents.join(sets, "set").groupBy("set")
+                    .agg(F.min("doc_id").alias("doc_id")), "owners")
     slot = F.expr(FETCH_SLOT)
     wanted = np.zeros(FETCH_BITS // 64, np.int64)
     for row in (owners.groupBy(F.floor(slot / 64).alias("word"))
@@ -179,10 +184,13 @@ def texts_of(sets: DataFrame, docs: DataFrame, documents: DataFrame) -> DataFram
             at = batch["slot"].to_numpy()
             rows = batch[(shared.value[at // 64] >> (at % 64) & 1).astype(bool)]
             yield pd.DataFrame({"set": [digest(shingle_hashes(t)) for t in rows["text"]],
-                                "text": rows["text"].to_numpy()})
+                                "doc_id": rows["doc_id"].to_numpy(),
+                                "text": rows["text"].to_numpy()}).drop_duplicates(["set", "doc_id"])
 
-    found = docs.select("text", slot.alias("slot")).mapInPandas(pick, "set long, text binary")
-    return stored(found.dropDuplicates(["set"]), "texts")
+    found = (docs.select("doc_id", "text", slot.alias("slot"))
+             .mapInPandas(pick, "set long, doc_id long, text binary"))
+    return stored(found.join(sent_if_few(owners), ["set", "doc_id"], "left_semi")
+                  .select("set", "text"), "texts")
 
 
 def similar(pairs: DataFrame, docs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -202,9 +210,7 @@ def similar(pairs: DataFrame, docs: DataFrame, documents: DataFrame) -> DataFram
                      docs, documents)
     left = texts.select(F.col("set").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("set").alias("b"), F.col("text").alias("right"))
-    if pairs.count() <= BROADCAST_PAIRS:
-        pairs = F.broadcast(pairs)
-    return right.join(pairs, "b").join(left, "a").where(enough("left", "right")).select("a", "b")
+    return right.join(sent_if_few(pairs), "b").join(left, "a").where(enough("left", "right")).select("a", "b")
 
 
 def may_reach(x: str, y: str) -> Column:
@@ -240,7 +246,7 @@ def open_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
     Two similar sets share two shingles of their prefixes.  If one of them is in few
     groups, it is a key; else both are frequent, and so their combination is.
     """
-    rows = (shared.join(groups.toDF("set", "group"), "set", "left")
+    rows = (shared.join(sent_if_few(groups.toDF("set", "group")), "set", "left")
             .withColumn("group", F.coalesce("group", "set")))
     held = (rows.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1"))
