@@ -1,11 +1,13 @@
 """The incremental load: a worked scenario, and a sequential model over real snapshots."""
 
+import datetime as dt
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from feedmart.operators import load
 from feedmart.operators.feeds import feed_entries
+from feedmart.operators.gate import gate_files
 from feedmart.plans import load_jobs
 from feedmart.sources.tables import load_tables
 from tests.feedkit import rss, tables, ts
@@ -122,3 +124,28 @@ def test_load_matches_a_sequential_model(spark, sf001, odd_dir):
                                     t.news.select("source", "pub_ts").collect(), sources)
         got = {(r.file_id, r.pos): r.status for r in load_jobs.load_run(t).accept_items().collect()}
         assert got == expected
+
+
+def test_gate_scans_many_small_chunks_together(spark, capsys):
+    """Mostly one file per source and day, with dates ahead of the request in every third file."""
+    day = dt.timedelta(days=1)
+    files = [(f"s{s}", 100 * s + k, EPOCH + k * day,
+              None if k % 5 == 4 else EPOCH + (k + (3 if (s + k) % 3 == 0 else -1)) * day)
+             for s in range(60) for k in range(1, 12)]
+    files.append(("s0", 12, EPOCH + 11 * day + dt.timedelta(hours=5), EPOCH + 12 * day))
+    summaries = spark.createDataFrame(
+        files, "source string, file_id long, request_ts timestamp, max_pub timestamp")
+    marks = spark.createDataFrame([(f"s{s}", EPOCH) for s in range(60)],
+                                  "source string, mark timestamp")
+    expected, current = {}, {}
+    for source, file_id, request, latest in sorted(files, key=lambda f: f[:2]):
+        before = current.get(source, EPOCH)
+        after = max(before, latest or before) if request > before else before
+        expected[file_id] = (source, request > before, before, after)
+        current[source] = after
+    gate = gate_files(summaries, marks)
+    assert {r.file_id: (r.source, r.processed, r.mark_before, r.mark_after)
+            for r in gate.collect()} == expected
+    gate.explain()
+    # A Python call for every chunk costs more than the whole scan.
+    assert "FlatMapGroupsInPandas" not in capsys.readouterr().out
